@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from chartlake.operators.latest import latest_per_key
 from chartlake.operators.merge import merge_by_key
-from chartlake.schemas import BRONZE_COLUMNS, CHART_KEY
+from chartlake.schemas import BRONZE_COLUMNS, CHART_KEY, DELIVERY_COLUMNS
 
 
 def delivery_order() -> list[Column]:
-    """Total order of delivered rows: newer file time, then greater file name, then
-    greater row id (as text)."""
-    return [F.col("src_time"), F.col("src_file"), F.col("id")]
+    """Order of delivered rows: newer file time, then greater file name, then greater
+    row id (as text).  Rows that tie on all three (a line delivered twice in one file,
+    possibly with different values) are ordered by their remaining columns, so the
+    choice is the same in every run and every replay."""
+    rest = [c for c in DELIVERY_COLUMNS if c not in ("src_time", "src_file", "id")]
+    return [F.col("src_time"), F.col("src_file"), F.col("id"), F.struct(*rest)]
 
 
 def newest_deliveries(log: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.session import checkpoint_root
+
 
 def undirected(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Both directions of every edge, as (src, dst)."""
@@ -29,6 +31,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     component diameter.  ``edges`` has columns ``a`` and ``b``.  Output: ``node``,
     ``component``.
     """
+    checkpoint_root(edges.sparkSession)
     adj = undirected(edges).checkpoint()
     labels = nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).distinct().checkpoint()
     for rnd in range(1, max_rounds + 1):
@@ -58,6 +61,7 @@ def pagerank_undirected(nodes: DataFrame, edges: DataFrame, node: str = "node",
     relative change between two rounds is below ``tol`` (checked every
     ``check_every`` rounds).  Output: ``node``, ``score`` (scores sum to 1).
     """
+    checkpoint_root(edges.sparkSession)
     names = nodes.select(F.col(node).alias("node")).distinct().checkpoint()
     adj = undirected(edges).distinct().checkpoint()
     deg = adj.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))

@@ -8,6 +8,7 @@ from functools import reduce
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartlake.functions import artist_list, utc_date
 from chartlake.schemas import BRONZE_COLUMNS
@@ -92,7 +93,7 @@ def whole_row_distinct(rows: DataFrame) -> DataFrame:
     return rows.select(*BRONZE_COLUMNS).distinct()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_normal_form(names: pd.Series) -> pd.Series:
     """Unicode NFC, then full lower case, then outer white space removed."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower().strip())
