@@ -93,17 +93,23 @@ def whole_row_distinct(rows: DataFrame) -> DataFrame:
     return rows.select(*BRONZE_COLUMNS).distinct()
 
 
-@F.pandas_udf(T.StringType())
-def name_normal_form(names: pd.Series) -> pd.Series:
-    """Unicode NFC, then full lower case, then outer white space removed."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower().strip())
+def name_normal_form(names: Column) -> Column:
+    """Unicode NFC, then full lower case, then outer white space removed.
+
+    Spark has no Unicode normalisation built in, so this is an Arrow-batched pandas
+    UDF.  It is built per call (a closure), so executors receive it by value and need
+    no installed copy of this package."""
+    @F.pandas_udf(T.StringType())
+    def normal_form(s: pd.Series) -> pd.Series:
+        return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).lower().strip())
+    return normal_form(names)
 
 
 def artist_name_variants(rows: DataFrame) -> DataFrame:
     """Distinct credited names that share a normal form.  Names are made distinct in
     the JVM before the (vectorized) normalisation, so Python sees each name once."""
     names = rows.select(F.explode(artist_list("artist")).alias("name")).distinct()
-    normal = names.select("name", name_normal_form("name").alias("normalized"))
+    normal = names.select("name", name_normal_form(F.col("name")).alias("normalized"))
     return (normal.where(F.col("normalized") != "")
             .groupBy("normalized")
             .agg(F.array_sort(F.collect_list("name")).alias("variants"))
