@@ -146,16 +146,26 @@ def resolve_current(versions: DataFrame, keys: Sequence[str],
                     order: Sequence[Column | str] | None = None) -> DataFrame:
     """Per complete key the rows of the newest batch that holds it; all null-key rows.
 
-    A key occurs at most once per batch (repeats only in the initial batch), so each
-    window partition holds at most one row per batch.  With ``order``, the row that
-    is greatest under ``order`` wins instead (then the newer batch), which makes the
-    result independent of how rows were cut into batches.
+    Merge semantics: every stored row matched by an update becomes that update, so a
+    key that the initial batch held ``n`` times is held ``n`` times by every later
+    version as well.  A key occurs at most once per later batch, so each window
+    partition holds at most one row per batch plus the initial repeats.
+
+    With ``order``, the row that is greatest under ``order`` wins instead (then the
+    newer batch), which makes the result independent of how rows were cut into
+    batches; such tables start empty.
     """
     has_null = any_null(*keys)
     if order is None:
-        newest = F.max(BATCH_COL).over(Window.partitionBy(*keys))
-        complete = (versions.where(~has_null).withColumn("_newest", newest)
-                    .where(F.col(BATCH_COL) == F.col("_newest")).drop("_newest"))
+        by_key = Window.partitionBy(*keys)
+        batch = F.col(BATCH_COL)
+        marked = (versions.where(~has_null)
+                  .withColumn("_newest", F.max(batch).over(by_key))
+                  .withColumn("_copies", F.count(F.when(batch == SEED_BATCH, 1)).over(by_key)))
+        newest = marked.where(batch == F.col("_newest"))
+        copies = F.when((F.col("_newest") != SEED_BATCH) & (F.col("_copies") > 1), F.col("_copies")).otherwise(1)
+        complete = (newest.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
+                    .drop("_newest", "_copies", "_copy"))
     else:
         complete = latest_per_key(versions.where(~has_null), keys, [*order, F.col(BATCH_COL)])
     return complete.unionByName(versions.where(has_null)).drop(BATCH_COL)
