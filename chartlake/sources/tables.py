@@ -33,6 +33,9 @@ from chartlake.sources import fs
 
 BATCH_COL = "batch_id"
 SEED_BATCH = -1
+# Optional ordering of steps inside one batch (for example one delivered file per
+# step): a batch then holds one row per key and step, and later steps win.
+STEP_COL = "_step"
 _BATCH_DIR = re.compile(r"^batch_id=(-?\d+)$")
 _COMPACT_DIR = re.compile(r"^upto=(-?\d+)$")
 
@@ -81,7 +84,11 @@ def create_if_absent(spark: SparkSession, path: str, schema: T.StructType,
     visible = [n for n in fs.list_names(spark, path) if not n.startswith((".", "_"))]
     if fs.is_file(spark, path) or visible:
         raise NotATable(f"{path} holds files that are not a table")
-    rows = seed.select(*schema.fieldNames()) if seed is not None else spark.createDataFrame([], schema)
+    if seed is not None:
+        rows = seed.select(*[F.col(f.name) if f.name in seed.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in schema.fields])
+    else:
+        rows = spark.createDataFrame([], schema)
     rows.write.mode("overwrite").parquet(batch_path(path, SEED_BATCH))
     return True
 
@@ -148,7 +155,7 @@ def resolve_current(versions: DataFrame, keys: Sequence[str],
 
     Merge semantics: every stored row matched by an update becomes that update, so a
     key that the initial batch held ``n`` times is held ``n`` times by every later
-    version as well.  A key occurs at most once per later batch, so each window
+    version as well.  Tables with a step column order versions by (batch, step).  A key occurs at most once per later batch, so each window
     partition holds at most one row per batch plus the initial repeats.
 
     With ``order``, the row that is greatest under ``order`` wins instead (then the
@@ -159,13 +166,14 @@ def resolve_current(versions: DataFrame, keys: Sequence[str],
     if order is None:
         by_key = Window.partitionBy(*keys)
         batch = F.col(BATCH_COL)
-        marked = (versions.where(~has_null)
-                  .withColumn("_newest", F.max(batch).over(by_key))
+        version = F.struct(batch, F.col(STEP_COL)) if STEP_COL in versions.columns else F.struct(batch)
+        marked = (versions.where(~has_null).withColumn("_v", version)
+                  .withColumn("_newest", F.max("_v").over(by_key))
                   .withColumn("_copies", F.count(F.when(batch == SEED_BATCH, 1)).over(by_key)))
-        newest = marked.where(batch == F.col("_newest"))
-        copies = F.when((F.col("_newest") != SEED_BATCH) & (F.col("_copies") > 1), F.col("_copies")).otherwise(1)
+        newest = marked.where(F.col("_v").eqNullSafe(F.col("_newest")))
+        copies = F.when((batch != SEED_BATCH) & (F.col("_copies") > 1), F.col("_copies")).otherwise(1)
         complete = (newest.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
-                    .drop("_newest", "_copies", "_copy"))
+                    .drop("_v", "_newest", "_copies", "_copy"))
     else:
         complete = latest_per_key(versions.where(~has_null), keys, [*order, F.col(BATCH_COL)])
     return complete.unionByName(versions.where(has_null)).drop(BATCH_COL)

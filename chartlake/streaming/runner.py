@@ -43,3 +43,15 @@ def drain(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int
 
 def _committed(spark: SparkSession, checkpoint: str) -> int:
     return len([n for n in fs.list_names(spark, os.path.join(checkpoint, "commits")) if n.isdigit()])
+
+
+def capture(stream: DataFrame, output: str, checkpoint: str | None = None) -> None:
+    """Append everything available in ``stream`` to a Parquet file sink (exactly
+    once, through the sink's own log), then stop."""
+    checkpoint = checkpoint or os.path.join(output, "_checkpoint")
+    query = (stream.writeStream.format("parquet").option("path", output)
+             .option("checkpointLocation", checkpoint).outputMode("append")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
