@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,27 +12,42 @@ from chartlake.operators.merge import merge_by_key
 from chartlake.schemas import BRONZE_COLUMNS, CHART_KEY, DELIVERY_COLUMNS
 
 
-def delivery_order() -> list[Column]:
+ORDER_COLUMNS = ("src_time", "src_file", "id")
+
+
+def delivery_order(columns: Sequence[str] = DELIVERY_COLUMNS) -> list[Column]:
     """Order of delivered rows: newer file time, then greater file name, then greater
     row id (as text).  Rows that tie on all three (a line delivered twice in one file,
-    possibly with different values) are ordered by their remaining columns, so the
+    possibly with different values) are ordered by their remaining ``columns``, so the
     choice is the same in every run and every replay."""
-    rest = [c for c in DELIVERY_COLUMNS if c not in ("src_time", "src_file", "id")]
+    rest = [c for c in columns if c not in ORDER_COLUMNS]
     return [F.col("src_time"), F.col("src_file"), F.col("id"), F.struct(*rest)]
 
 
 def newest_deliveries(log: DataFrame) -> DataFrame:
     """Per complete chart-position key the newest delivered row; rows with a null key
-    column all pass.  All delivery-log columns are kept."""
-    return latest_per_key(log, CHART_KEY, delivery_order())
+    column all pass.  The columns of ``log`` are kept (it must hold the key and
+    ``src_time``, ``src_file``, ``id``)."""
+    return latest_per_key(log, CHART_KEY, delivery_order(log.columns))
+
+
+def needed_columns(columns: Sequence[str] | None) -> list[str]:
+    """Bronze columns a job needs plus the key and the row id, in bronze order."""
+    if columns is None:
+        return list(BRONZE_COLUMNS)
+    want = set(columns) | set(CHART_KEY) | {"id"}
+    return [c for c in BRONZE_COLUMNS if c in want]
 
 
-def apply_deliveries(stored: DataFrame, log: DataFrame, with_action: bool = False) -> DataFrame:
+def apply_deliveries(stored: DataFrame, log: DataFrame, with_action: bool = False,
+                     columns: Sequence[str] | None = None) -> DataFrame:
     """Upsert the newest delivered row of each key into the stored bronze rows.
 
     Matched stored rows are replaced whole, unmatched deliveries are inserted, other
     stored rows (repeats included) stay.  Output: the 29 bronze columns (plus
-    ``action`` when asked).
+    ``action`` when asked), or only the key, ``id`` and ``columns`` when given: both
+    inputs are projected first, so the scans read and the shuffles move only those.
     """
-    updates = newest_deliveries(log).select(*BRONZE_COLUMNS)
-    return merge_by_key(stored.select(*BRONZE_COLUMNS), updates, CHART_KEY, with_action=with_action)
+    cols = needed_columns(columns)
+    updates = newest_deliveries(log.select(*cols, "src_file", "src_time")).select(*cols)
+    return merge_by_key(stored.select(*cols), updates, CHART_KEY, with_action=with_action)

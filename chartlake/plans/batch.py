@@ -12,10 +12,11 @@ from chartlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, conform
 from chartlake.sources.lake import delivery_log, read_typed_parquet, stored_bronze, table_path
 
 
-def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_rows(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """The stored bronze table with the newest delivered row of each chart position
-    applied (see :func:`chartlake.operators.current.apply_deliveries`)."""
-    return current.apply_deliveries(stored_bronze(spark, data_dir), delivery_log(spark, data_dir))
+    applied (see :func:`chartlake.operators.current.apply_deliveries`), limited to
+    the key, ``id`` and ``columns`` when given."""
+    return current.apply_deliveries(stored_bronze(spark, data_dir), delivery_log(spark, data_dir), columns=columns)
 
 
 def silver_of_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,38 +179,43 @@ def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reports over the current chart state -------------------------------------------
 
-def _report(fn):
+def _report(fn, columns):
+    """A report over the current chart state, reading only the columns it uses."""
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(current_rows(spark, data_dir))
+        return fn(current_rows(spark, data_dir, columns))
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-artist_chart_stats = _report(reports.artist_chart_stats)
-top_artists_by_entries = _report(reports.top_artists_by_entries)
-track_chart_runs = _report(reports.track_chart_runs)
-top_tracks_per_month = _report(reports.top_tracks_per_month)
-monthly_streams_by_region = _report(reports.monthly_streams_by_region)
-artist_streams_by_month = _report(reports.artist_streams_by_month)
-explicit_share_by_region = _report(reports.explicit_share_by_region)
-audio_profile_by_region = _report(reports.audio_profile_by_region)
-trend_recheck = _report(reports.trend_recheck)
-chart_position_conflicts = _report(reports.chart_position_conflicts)
-release_to_chart_lag = _report(reports.release_to_chart_lag)
-approx_distinct_tracks_by_region = _report(reports.approx_distinct_tracks_by_region)
-approx_stream_quantiles = _report(reports.approx_stream_quantiles)
-artist_region_reach = _report(reports.artist_region_reach)
-debut_counts = _report(reports.debut_counts)
-viral_to_top_conversion = _report(reports.viral_to_top_conversion)
-artist_first_chart = _report(reports.artist_first_chart)
-market_coverage = _report(reports.market_coverage)
-artist_collaborations = _report(reports.artist_collaborations)
-region_similarity = _report(reports.region_similarity)
+STATS_COLUMNS = ("artist", "track_id", "rank", "streams")
+artist_chart_stats = _report(reports.artist_chart_stats, STATS_COLUMNS)
+top_artists_by_entries = _report(reports.top_artists_by_entries, STATS_COLUMNS)
+track_chart_runs = _report(reports.track_chart_runs, ("track_id", "region", "chart", "date", "rank"))
+top_tracks_per_month = _report(reports.top_tracks_per_month, ("region", "chart", "date", "track_id", "streams"))
+monthly_streams_by_region = _report(reports.monthly_streams_by_region,
+                                    ("region", "chart", "date", "track_id", "streams"))
+artist_streams_by_month = _report(reports.artist_streams_by_month, ("artist", "date", "streams"))
+explicit_share_by_region = _report(reports.explicit_share_by_region, ("region", "date", "explicit"))
+audio_profile_by_region = _report(reports.audio_profile_by_region,
+                                  ("region", "chart", "date", "af_danceability", "af_energy", "af_valence",
+                                   "af_tempo"))
+trend_recheck = _report(reports.trend_recheck, ("date", "region", "chart", "track_id", "rank", "trend"))
+chart_position_conflicts = _report(reports.chart_position_conflicts, ("date", "region", "chart", "rank", "track_id"))
+release_to_chart_lag = _report(reports.release_to_chart_lag, ("track_id", "release_date", "date"))
+approx_distinct_tracks_by_region = _report(reports.approx_distinct_tracks_by_region, ("region", "chart", "track_id"))
+approx_stream_quantiles = _report(reports.approx_stream_quantiles, ("chart", "region", "streams"))
+artist_region_reach = _report(reports.artist_region_reach, ("artist", "region", "chart"))
+debut_counts = _report(reports.debut_counts, ("date", "region", "chart", "track_id"))
+viral_to_top_conversion = _report(reports.viral_to_top_conversion, ("track_id", "region", "date", "chart"))
+artist_first_chart = _report(reports.artist_first_chart, ("artist", "date", "region", "chart", "track_id"))
+market_coverage = _report(reports.market_coverage, ("available_markets", "track_id"))
+artist_collaborations = _report(reports.artist_collaborations, ("artist", "track_id"))
+region_similarity = _report(reports.region_similarity, ("region", "track_id"))
 
 
 def _collab_graph(spark: SparkSession, data_dir: str):
-    rows = current_rows(spark, data_dir)
+    rows = current_rows(spark, data_dir, ("artist", "track_id"))
     nodes = reports.track_artists(rows).select(F.col("artist").alias("node")).distinct()
     edges = reports.artist_collaborations(rows).select(F.col("artist_a").alias("a"), F.col("artist_b").alias("b"))
     return nodes, edges
