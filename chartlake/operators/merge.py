@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.operators.latest import split_null_keys
@@ -90,3 +90,53 @@ def merge_on_condition(existing: DataFrame, updates: DataFrame, condition: str |
     updated = pairs.select(*[F.col(f"updates.{c}").alias(c) for c in cols])
     inserted = up_a.join(ex_a, cond, "left_anti").select(*cols)
     return kept.unionByName(updated).unionByName(inserted)
+
+
+def merge_steps_by_key(existing: DataFrame, updates: DataFrame, keys: Sequence[str], step: str):
+    """Apply ordered steps of updates (for example one delivered file per step) as
+    consecutive merges on equality of ``keys``, in one pass.
+
+    Each step is the merge of :func:`merge_on_condition` with the condition "all key
+    columns equal" and exact repeats removed from the step.  Because the condition is
+    an equality, the steps compose per key: once a key is stored it stays stored, and
+    its copies are replaced by the single update of each later step.  A step in which
+    two different rows update an already stored key is ambiguous; it and every later
+    step are not applied.
+
+    Returns ``(table, stop)``: the table after the applied steps (columns of
+    ``existing``) and the ``step`` value of the first ambiguous step, or None.
+    """
+    cols = existing.columns
+    keys = list(keys)
+    up = updates.select(*cols, step).distinct()
+    up_full, up_null = split_null_keys(up, keys)
+    ex_full, ex_null = split_null_keys(existing, keys)
+
+    stored = (ex_full.join(up_full.select(*keys).distinct(), keys, "left_semi")
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias("_stored")))
+    per_step = (up_full.groupBy(*keys, step).agg(F.count(F.lit(1)).alias("_m"))
+                .join(stored, keys, "left")
+                .withColumn("_stored", F.coalesce("_stored", F.lit(0)))
+                .withColumn("_first", F.row_number().over(Window.partitionBy(*keys).orderBy(step)) == 1))
+    ambiguous = (F.col("_m") >= 2) & ((F.col("_stored") > 0) | ~F.col("_first"))
+    stop = per_step.where(ambiguous).agg(F.min(step)).first()[0]
+
+    applied = per_step if stop is None else per_step.where(F.col(step) < F.lit(stop))
+    by_key = Window.partitionBy(*keys)
+    last = (applied
+            .withColumn("_last", F.max(step).over(by_key))
+            .withColumn("_m1", F.max(F.when(F.col("_first"), F.col("_m"))).over(by_key))
+            .where(F.col(step) == F.col("_last")))
+    # Copies each key ends with: the stored count, or the rows its first step inserted.
+    copies = F.when(F.col("_stored") > 0, F.col("_stored")).otherwise(F.col("_m1"))
+    inserted_only = (F.col("_stored") == 0) & F.col("_first")
+    rows = up_full.join(last.select(*keys, step, "_m", "_stored", "_first", copies.alias("_n")), [*keys, step])
+    replaced = rows.withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(1), F.when(inserted_only, 1).otherwise(F.col("_n")).cast("int"))))
+    touched = last.select(*keys)
+    null_rows = up_null if stop is None else up_null.where(F.col(step) < F.lit(stop))
+    table = (ex_full.join(touched, keys, "left_anti").select(*cols)
+             .unionByName(ex_null.select(*cols))
+             .unionByName(replaced.select(*cols))
+             .unionByName(null_rows.select(*cols)))
+    return table, stop
