@@ -50,16 +50,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
 
 
 def pagerank_undirected(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                        damping: float = 0.85, tol: float = 1e-10, check_every: int = 10,
-                        max_rounds: int = 2000) -> DataFrame:
+                        damping: float = 0.85, tol: float = 1e-10, check_every: int = 4,
+                        max_rounds: int = 1000) -> DataFrame:
     """PageRank on an undirected, unweighted graph with uniform teleport and the mass
-    of isolated nodes spread uniformly.
+    of isolated nodes spread uniformly.  Output: ``node``, ``score`` (sum 1).
 
-    Isolated nodes all have the same score, so their total mass has a closed form
-    and needs no round trip per iteration; only nodes with neighbours iterate:
-    ``s(v) = c + d * sum(s(u) / deg(u) for u in nbrs(v))``.  Iterates until the largest
-    relative change between two rounds is below ``tol`` (checked every
-    ``check_every`` rounds).  Output: ``node``, ``score`` (scores sum to 1).
+    Isolated nodes all have the same score, so their total mass has a closed form and
+    only nodes with neighbours iterate the affine map
+    ``T(s)(v) = c + d * sum(s(u) / deg(u) for u in nbrs(v))``.  Every component's total
+    mass at the fixed point is ``|C| * c / (1 - d)``, so starting from ``c / (1 - d)``
+    on every node makes those masses exact from the first round.  On an undirected
+    graph the linear part has real eigenvalues in ``[-d, d]``, so Chebyshev
+    semi-iteration converges at about ``0.56`` per round for ``d = 0.85`` instead of
+    ``0.85`` for plain power iteration.  Stops when the largest relative change
+    between rounds is below ``tol``.
     """
     checkpoint_root(edges.sparkSession)
     names = nodes.select(F.col(node).alias("node")).distinct().checkpoint()
@@ -75,19 +79,29 @@ def pagerank_undirected(nodes: DataFrame, edges: DataFrame, node: str = "node",
 
     # Each directed edge carries 1/deg(src) of the source's score.
     weighted = adj.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
-    scores = deg.select(F.col("src").alias("node"), F.lit(1.0 / n_nodes).alias("score")).checkpoint()
-    for rnd in range(1, max_rounds + 1):
-        flow = (weighted.join(scores, weighted.src == scores.node)
+
+    def step(s: DataFrame) -> DataFrame:
+        flow = (weighted.join(s, weighted.src == s.node)
                 .groupBy("dst").agg(F.sum(F.col("w") * F.col("score")).alias("_in")))
-        new = flow.select(F.col("dst").alias("node"), (F.lit(c) + F.lit(damping) * F.col("_in")).alias("score"))
-        if rnd % check_every:
-            scores = new
-            continue
-        new = new.checkpoint()
-        delta = (new.alias("n").join(scores.alias("o"), "node")
-                 .agg(F.max(F.abs(F.col("n.score") - F.col("o.score")) / F.col("n.score"))).first()[0])
-        scores = new
-        if delta is None or delta < tol:
-            break
-    isolated = names.join(scores, "node", "left_anti").select("node", F.lit(c).alias("score"))
-    return scores.unionByName(isolated).select(F.col("node").alias(node), "score")
+        return flow.select(F.col("dst").alias("node"), (F.lit(c) + F.lit(damping) * F.col("_in")).alias("score"))
+
+    prev = deg.select(F.col("src").alias("node"), F.lit(c / (1 - damping)).alias("score")).checkpoint()
+    cur = step(prev).checkpoint()
+    omega = 1.0
+    for rnd in range(2, max_rounds + 1):
+        omega = 1.0 / (1.0 - damping * damping * omega / (4.0 if rnd > 2 else 2.0))
+        t = step(cur).alias("t")
+        # Each round reads the two rounds before it, so every round is materialized.
+        nxt = (t.join(prev.alias("p"), "node")
+               .select("node", (F.lit(omega) * (F.col("t.score") - F.col("p.score")) + F.col("p.score")).alias("score"))
+               .checkpoint())
+        prev, cur = cur, nxt
+        if rnd % check_every == 0:
+            delta = (cur.alias("n").join(prev.alias("o"), "node")
+                     .agg(F.max(F.abs(F.col("n.score") - F.col("o.score")) / F.col("n.score"))).first()[0])
+            if delta is None or delta < tol:
+                break
+    else:
+        raise RuntimeError("PageRank did not converge")
+    isolated = names.join(cur, "node", "left_anti").select("node", F.lit(c).alias("score"))
+    return cur.unionByName(isolated).select(F.col("node").alias(node), "score")
