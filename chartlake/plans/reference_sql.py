@@ -248,6 +248,125 @@ UNION ALL SELECT 'chart_store', count(*) FROM chart_store
 UNION ALL SELECT 'landing_files', count(*) FROM landing_files"""
 
 
+BRONZE_LIST = ", ".join(BRONZE_COLUMN_NAMES := (
+    "id", "title", "rank", "date", "artist", "url", "region", "chart", "trend", "streams", "track_id", "album",
+    "popularity", "duration_ms", "explicit", "release_date", "available_markets", "af_danceability", "af_energy",
+    "af_key", "af_loudness", "af_mode", "af_speechiness", "af_acousticness", "af_instrumentalness", "af_liveness",
+    "af_valence", "af_tempo", "af_time_signature"))
+
+SONG_LIST = ("title, url, track_id, album, duration_ms, explicit, release_date, available_markets, af_danceability, "
+             "af_energy, af_key, af_loudness, af_mode, af_speechiness, af_acousticness, af_instrumentalness, "
+             "af_liveness, af_valence, af_tempo, af_time_signature")
+
+EXPLODE_ARTISTS = f"""SELECT id, date, region, chart, track_id, CAST(generate_subscripts(names, 1) AS INTEGER) AS pos,
+    unnest(names) AS artist FROM (SELECT *, {artist_names('artist')} AS names FROM chart_entries)"""
+
+PARSE_MARKET_LIST = f"""SELECT available_markets, codes AS markets, CAST(len(codes) AS INTEGER) AS market_count FROM (
+    SELECT available_markets, {market_codes('available_markets')} AS codes FROM (SELECT DISTINCT available_markets FROM chart_store))"""
+
+NARROW_NUMERICS = f"""SELECT id, {long_of('streams')} AS streams, {long_of('duration_ms')} AS duration_ms,
+    {int_of('af_key')} AS af_key, {int_of('af_mode')} AS af_mode, {int_of('af_time_signature')} AS af_time_signature
+FROM chart_store"""
+
+GOLD_CHART = f"SELECT {name_uuid('track_id')} AS songUUID, * FROM ({SILVER_FROM_STORE})"
+
+GOLD_SONG = f"""SELECT {name_uuid('track_id')} AS songUUID, * FROM (
+    SELECT DISTINCT {SONG_LIST} FROM ({SILVER_FROM_STORE}) WHERE track_id IS NOT NULL)"""
+
+SONG_LATEST_ATTRIBUTES = f"""SELECT {name_uuid('track_id')} AS songUUID, {SONG_LIST} FROM (
+    SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY date DESC NULLS LAST, region DESC NULLS LAST,
+                                 chart DESC NULLS LAST) AS rn
+    FROM ({SILVER_FROM_STORE}) WHERE track_id IS NOT NULL) WHERE rn = 1"""
+
+SONG_ATTRIBUTE_VERSIONS = f"""SELECT v.track_id, v.versions, d.first_date, d.last_date FROM (
+    SELECT track_id, count(*) AS versions FROM ({GOLD_SONG}) GROUP BY track_id HAVING count(*) >= 2) v
+LEFT JOIN (SELECT track_id, min(date) AS first_date, max(date) AS last_date FROM chart_store
+           WHERE track_id IS NOT NULL GROUP BY track_id) d ON v.track_id = d.track_id"""
+
+ARTIST_SONG_DEGREE = f"""SELECT a.artistUUID, a.artist, count(e.sourceUUID) AS songs
+FROM ({GOLD_ARTIST}) a LEFT JOIN ({GOLD_RELATIONSHIP}) e ON e.sourceUUID = a.artistUUID GROUP BY ALL"""
+
+EDGE_INTEGRITY_CHECK = f"""SELECT sourceUUID, targetUUID, CASE WHEN a IS NULL AND s IS NULL THEN 'both'
+    WHEN a IS NULL THEN 'source' ELSE 'target' END AS missing FROM (
+    SELECT e.sourceUUID, e.targetUUID, a.artistUUID AS a, s.songUUID AS s FROM ({GOLD_RELATIONSHIP}) e
+    LEFT JOIN ({GOLD_ARTIST}) a ON a.artistUUID = e.sourceUUID
+    LEFT JOIN ({SONG_LATEST_ATTRIBUTES}) s ON s.songUUID = e.targetUUID) WHERE a IS NULL OR s IS NULL"""
+
+DIMENSION_LOOKUP = f"""SELECT * FROM ({GOLD_ARTIST})
+WHERE artist IN ('Velmora Quist', 'Orrin Daskell', '하늘빛 소리', 'Zoë Marchetti') ORDER BY artist"""
+
+TOP_ARTISTS_BY_ENTRIES = f"""SELECT CAST(row_number() OVER (ORDER BY entries DESC, artist) AS INTEGER) AS position,
+    artist, entries FROM ({ARTIST_CHART_STATS}) ORDER BY entries DESC, artist LIMIT 20"""
+
+TABLE_PREVIEW = BRONZE_LOG_UPSERT.replace(" SELECT * FROM current_rows", "") + """
+SELECT * FROM current_rows ORDER BY date NULLS FIRST, region NULLS FIRST, chart NULLS FIRST,
+    track_id NULLS FIRST, id NULLS FIRST LIMIT 20"""
+
+MERGE_UPSERT = f"""WITH {NEWEST_DELIVERIES_CTE.strip()},
+updates AS (SELECT * EXCLUDE (src_file, src_time) FROM newest)
+SELECT s.*, 'kept' AS action FROM chart_store s WHERE NOT EXISTS (SELECT 1 FROM updates u WHERE {KEY_EQ})
+UNION ALL
+SELECT u.*, 'updated' FROM chart_store s JOIN updates u ON {KEY_EQ}
+UNION ALL
+SELECT u.*, 'inserted' FROM updates u WHERE NOT EXISTS (SELECT 1 FROM chart_store s WHERE {KEY_EQ})"""
+
+WHOLE_ROW_DISTINCT = f"SELECT DISTINCT {BRONZE_LIST} FROM chart_entries"
+
+PARQUET_TYPED_SCAN = f"SELECT {BRONZE_LIST} FROM chart_entries"
+
+COLUMN_PROFILE = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count "
+    f"FROM chart_entries" for c in (*BRONZE_COLUMN_NAMES, "src_file", "src_time"))
+
+
+def _outside(c: str, lo: int, hi: int) -> str:
+    return f"({c} IS NOT NULL AND ({is_nan(c)} OR {c} < {lo} OR {c} > {hi}))"
+
+
+ROW_VALIDATION = f"""SELECT id, src_file, failed FROM (
+    SELECT id, src_file, list_filter([
+        CASE WHEN chart IS NOT NULL AND chart NOT IN ('top200', 'viral50') THEN 'bad_chart' END,
+        CASE WHEN trend IS NOT NULL AND trend NOT IN ('MOVE_UP', 'MOVE_DOWN', 'SAME_POSITION', 'NEW_ENTRY')
+             THEN 'bad_trend' END,
+        CASE WHEN rank IS NULL OR rank < 1 OR rank > 200 OR (chart = 'viral50' AND rank > 50) THEN 'bad_rank' END,
+        CASE WHEN date IS NULL THEN 'null_date' END,
+        CASE WHEN track_id IS NULL OR NOT regexp_full_match(track_id, '[A-Za-z0-9]{{22}}') THEN 'bad_track_id' END,
+        CASE WHEN region IS NULL OR contains(region, '://') THEN 'bad_region' END,
+        CASE WHEN {_outside('popularity', 0, 100)} THEN 'bad_popularity' END,
+        CASE WHEN {' OR '.join(_outside(c, 0, 1) for c in ('af_danceability', 'af_energy', 'af_speechiness',
+                                                           'af_acousticness', 'af_instrumentalness', 'af_liveness',
+                                                           'af_valence'))}
+             OR {_outside('af_key', 0, 11)}
+             OR (af_mode IS NOT NULL AND ({is_nan('af_mode')} OR af_mode NOT IN (0, 1))) THEN 'bad_audio' END
+    ], lambda x: x IS NOT NULL) AS failed FROM chart_entries) WHERE len(failed) > 0"""
+
+REFERENCE_KEY_MERGE = f"""WITH newest AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY date, track_id
+                                     ORDER BY src_time DESC, src_file DESC, id DESC NULLS LAST, {TIE_BREAK}) AS rn
+        FROM chart_entries WHERE date IS NOT NULL AND track_id IS NOT NULL) WHERE rn = 1
+    UNION ALL SELECT * FROM chart_entries WHERE date IS NULL OR track_id IS NULL),
+updates AS (SELECT * EXCLUDE (src_file, src_time) FROM newest)
+SELECT s.* FROM chart_store s WHERE NOT EXISTS (SELECT 1 FROM updates u WHERE u.date = s.date AND u.track_id = s.track_id)
+UNION ALL SELECT u.* FROM chart_store s JOIN updates u ON u.date = s.date AND u.track_id = s.track_id
+UNION ALL SELECT u.* FROM updates u
+WHERE NOT EXISTS (SELECT 1 FROM chart_store s WHERE u.date = s.date AND u.track_id = s.track_id)"""
+
+STREAM_DEDUP_DELIVERIES = "SELECT DISTINCT * FROM chart_entries"
+
+ARTIST_DIMENSION_OF_LOG = f"""SELECT {name_uuid('artist')} AS artistUUID, artist FROM (
+    SELECT DISTINCT unnest({artist_names('artist')}) AS artist FROM chart_entries)"""
+
+REGION_TOTALS_OF_LOG = f"""WITH {NEWEST_DELIVERIES_CTE.strip()}
+SELECT region, chart, count(*) AS positions, sum(streams) AS streams FROM newest GROUP BY ALL"""
+
+SONG_DIMENSION_OF_LOG = f"""SELECT {name_uuid('track_id')} AS songUUID, {SONG_LIST} FROM (
+    SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY src_time DESC, date DESC NULLS LAST,
+                                 region DESC NULLS LAST, chart DESC NULLS LAST, id DESC NULLS LAST) AS rn
+    FROM ({SILVER_FROM_STORE.replace('FROM chart_store', ', src_time FROM chart_entries')})
+    WHERE track_id IS NOT NULL) WHERE rn = 1"""
+
+
 def by_query() -> dict[str, str]:
     """Statements keyed by the job they state."""
     return {
@@ -278,4 +397,32 @@ def by_query() -> dict[str, str]:
         "late_deliveries": LATE_DELIVERIES,
         "delivery_duplicates": DELIVERY_DUPLICATES,
         "layer_row_counts": LAYER_ROW_COUNTS,
+        "explode_artists": EXPLODE_ARTISTS,
+        "parse_market_list": PARSE_MARKET_LIST,
+        "narrow_numerics": NARROW_NUMERICS,
+        "gold_chart": GOLD_CHART,
+        "gold_song": GOLD_SONG,
+        "song_latest_attributes": SONG_LATEST_ATTRIBUTES,
+        "song_attribute_versions": SONG_ATTRIBUTE_VERSIONS,
+        "artist_song_degree": ARTIST_SONG_DEGREE,
+        "edge_integrity_check": EDGE_INTEGRITY_CHECK,
+        "dimension_lookup": DIMENSION_LOOKUP,
+        "top_artists_by_entries": TOP_ARTISTS_BY_ENTRIES,
+        "table_preview": TABLE_PREVIEW,
+        "merge_upsert": MERGE_UPSERT,
+        "whole_row_distinct": WHOLE_ROW_DISTINCT,
+        "parquet_typed_scan": PARQUET_TYPED_SCAN,
+        "schema_conform": PARQUET_TYPED_SCAN,
+        "column_profile": COLUMN_PROFILE,
+        "row_validation": ROW_VALIDATION,
+        "reference_key_merge": REFERENCE_KEY_MERGE,
+        "silver_refresh": SILVER_TRANSFORM,
+        "table_current_scan": BRONZE_LOG_UPSERT,
+        "table_compaction": BRONZE_LOG_UPSERT,
+        "table_clustered_write": BRONZE_LOG_UPSERT,
+        "upsert_sink_keyed": LATEST_PER_KEY,
+        "stream_dedup_deliveries": STREAM_DEDUP_DELIVERIES,
+        "streaming_artist_dimension": ARTIST_DIMENSION_OF_LOG,
+        "streaming_region_totals": REGION_TOTALS_OF_LOG,
+        "streaming_song_dimension": SONG_DIMENSION_OF_LOG,
     }
