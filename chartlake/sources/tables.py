@@ -36,6 +36,9 @@ SEED_BATCH = -1
 # Optional ordering of steps inside one batch (for example one delivered file per
 # step): a batch then holds one row per key and step, and later steps win.
 STEP_COL = "_step"
+# Marks rows of the table's starting content (initial batch or compacted copy), the
+# only place a key may be stored more than once.
+BASE_COL = "_base"
 _BATCH_DIR = re.compile(r"^batch_id=(-?\d+)$")
 _COMPACT_DIR = re.compile(r"^upto=(-?\d+)$")
 
@@ -137,12 +140,13 @@ def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     if compacted:
         start = compacted[-1]
         base = spark.read.schema(schema).parquet(os.path.join(path, "_compacted", f"upto={start}"))
-        parts.append(base.withColumn(BATCH_COL, F.lit(start)))
+        parts.append(base.withColumn(BATCH_COL, F.lit(start)).withColumn(BASE_COL, F.lit(True)))
     later = [b for b in batches if start is None or b > start]
     if later:
         with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.IntegerType())])
-        parts.append(spark.read.schema(with_batch).option("basePath", path)
-                     .parquet(*[batch_path(path, b) for b in later]))
+        rows = (spark.read.schema(with_batch).option("basePath", path)
+                .parquet(*[batch_path(path, b) for b in later]))
+        parts.append(rows.withColumn(BASE_COL, F.col(BATCH_COL) == F.lit(SEED_BATCH)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -163,20 +167,22 @@ def resolve_current(versions: DataFrame, keys: Sequence[str],
     batches; such tables start empty.
     """
     has_null = any_null(*keys)
+    if BASE_COL not in versions.columns:
+        versions = versions.withColumn(BASE_COL, F.col(BATCH_COL) == F.lit(SEED_BATCH))
     if order is None:
         by_key = Window.partitionBy(*keys)
-        batch = F.col(BATCH_COL)
+        batch, base = F.col(BATCH_COL), F.col(BASE_COL)
         version = F.struct(batch, F.col(STEP_COL)) if STEP_COL in versions.columns else F.struct(batch)
         marked = (versions.where(~has_null).withColumn("_v", version)
                   .withColumn("_newest", F.max("_v").over(by_key))
-                  .withColumn("_copies", F.count(F.when(batch == SEED_BATCH, 1)).over(by_key)))
+                  .withColumn("_copies", F.count(F.when(base, 1)).over(by_key)))
         newest = marked.where(F.col("_v").eqNullSafe(F.col("_newest")))
-        copies = F.when((batch != SEED_BATCH) & (F.col("_copies") > 1), F.col("_copies")).otherwise(1)
+        copies = F.when(~base & (F.col("_copies") > 1), F.col("_copies")).otherwise(1)
         complete = (newest.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
                     .drop("_v", "_newest", "_copies", "_copy"))
     else:
         complete = latest_per_key(versions.where(~has_null), keys, [*order, F.col(BATCH_COL)])
-    return complete.unionByName(versions.where(has_null)).drop(BATCH_COL)
+    return complete.unionByName(versions.where(has_null)).drop(BATCH_COL, BASE_COL)
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],

@@ -86,3 +86,17 @@ def test_conform_fails_on_missing_or_mistyped(spark):
     df = spark.createDataFrame([(1, "x")], "id int, title string")
     with pytest.raises(SchemaMismatch):
         conform(df, SILVER_SCHEMA)
+
+
+def test_repeated_stored_keys_stay_repeated_after_compaction(spark, scratch):
+    path = os.path.join(scratch, "t")
+    s = schema(spark)
+    seed = spark.createDataFrame([(1, 1, "a"), (1, 1, "b"), (2, 0, "c")], SCHEMA_DDL)
+    tables.create_if_absent(spark, path, s, seed=seed)
+    tables.write_batch(spark.createDataFrame([(1, 2, "x")], SCHEMA_DDL), path, 0, ["A"])
+    want = [(1, "x"), (1, "x"), (2, "c")]
+    assert sorted((r.A, r.C) for r in tables.read_current(spark, path, s, ["A"]).collect()) == want
+    tables.compact(spark, path, s, ["A"])
+    tables.write_batch(spark.createDataFrame([(1, 3, "y")], SCHEMA_DDL), path, 1, ["A"])
+    got = sorted((r.A, r.C) for r in tables.read_current(spark, path, s, ["A"]).collect())
+    assert got == [(1, "y"), (1, "y"), (2, "c")]
