@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions import artist_list, market_list, name_uuid, narrow_to_int, narrow_to_long
 from chartlake.operators import current, gold, graph, quality, reports
 from chartlake.operators.silver import silver_transform as cleanse
-from chartlake.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, conform
+from chartlake.schemas import BRONZE_SCHEMA, conform
 from chartlake.sources.lake import delivery_log, read_typed_parquet, stored_bronze, table_path
 
 
