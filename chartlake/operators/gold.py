@@ -29,7 +29,7 @@ def artist_dimension(silver: DataFrame) -> DataFrame:
 
 
 def song_versions(silver: DataFrame) -> DataFrame:
-    """Song rows as the original jobs build them: distinct over all 20 track
+    """Song rows as the song dimension defines them: distinct over all 20 track
     attributes, so a track whose catalogue attributes changed has several rows."""
     songs = silver.where(F.col("track_id").isNotNull()).select(*SONG_ATTRIBUTES).distinct()
     return songs.select(name_uuid("track_id").alias("songUUID"), *SONG_ATTRIBUTES)

@@ -73,7 +73,7 @@ RELATIONSHIP_SCHEMA = struct([("sourceUUID", S), ("targetUUID", S), ("relationsh
 
 # Grain of a chart row: one position of one track on one chart edition.
 CHART_KEY = ("date", "region", "chart", "track_id")
-# Merge key of the original jobs, coarser than the data.
+# A coarser merge key (date and track only), kept for compatibility with older tables.
 COARSE_CHART_KEY = ("date", "track_id")
 
 GOLD_KEYS = {
