@@ -20,6 +20,7 @@ UNIT_FEATURES = ("af_danceability", "af_energy", "af_speechiness", "af_acousticn
 
 
 def _outside(c: str, lo: float, hi: float) -> Column:
+    """A present value that is NaN or outside [lo, hi]."""
     x = F.col(c)
     return x.isNotNull() & (F.isnan(x) | (x < lo) | (x > hi))
 
@@ -90,6 +91,7 @@ def late_deliveries(log: DataFrame, days: int = 7) -> DataFrame:
 
 
 def whole_row_distinct(rows: DataFrame) -> DataFrame:
+    """Distinct rows over the 29 chart columns."""
     return rows.select(*BRONZE_COLUMNS).distinct()
 
 

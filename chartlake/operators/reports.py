@@ -22,10 +22,12 @@ def credited(rows: DataFrame, *cols: str) -> DataFrame:
 
 
 def month_of(c: str = "date"):
+    """First day of the month of a date column."""
     return F.trunc(F.col(c), "month")
 
 
 def artist_chart_stats(rows: DataFrame) -> DataFrame:
+    """Per credited name: rows crediting it, distinct tracks, best rank and total streams."""
     return (credited(rows, "track_id", "rank", "streams")
             .groupBy("artist")
             .agg(F.count(F.lit(1)).alias("entries"),
@@ -44,6 +46,7 @@ def top_artists_by_entries(rows: DataFrame, n: int = 20) -> DataFrame:
 
 
 def track_chart_runs(rows: DataFrame) -> DataFrame:
+    """Per (track, region, chart): first and last chart date, distinct chart days and peak rank."""
     return (rows.where(F.col("track_id").isNotNull() & F.col("region").isNotNull()
                        & F.col("chart").isNotNull() & F.col("date").isNotNull())
             .groupBy("track_id", "region", "chart")
@@ -53,6 +56,7 @@ def track_chart_runs(rows: DataFrame) -> DataFrame:
 
 
 def top_tracks_per_month(rows: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most-streamed tracks per (region, chart, month); ties by track id."""
     sums = (rows.where(F.col("region").isNotNull() & F.col("chart").isNotNull()
                        & F.col("date").isNotNull() & F.col("track_id").isNotNull())
             .groupBy("region", "chart", month_of().alias("month"), "track_id")
@@ -65,18 +69,21 @@ def top_tracks_per_month(rows: DataFrame, n: int = 10) -> DataFrame:
 
 
 def monthly_streams_by_region(rows: DataFrame) -> DataFrame:
+    """Rows, distinct tracks and streams per (region, chart, month); nulls form groups."""
     return (rows.groupBy("region", "chart", month_of().alias("month"))
             .agg(F.count(F.lit(1)).alias("entries"), F.count_distinct("track_id").alias("tracks"),
                  F.sum("streams").alias("streams")))
 
 
 def artist_streams_by_month(rows: DataFrame) -> DataFrame:
+    """Rows and streams per (credited name, month); every credited artist gets the full streams."""
     return (credited(rows.where(F.col("date").isNotNull()), "date", "streams")
             .groupBy("artist", month_of().alias("month"))
             .agg(F.count(F.lit(1)).alias("entries"), F.sum("streams").alias("streams")))
 
 
 def explicit_share_by_region(rows: DataFrame) -> DataFrame:
+    """Per (region, year): rows, explicit rows, rows with a known flag and the explicit share."""
     agg = (rows.where(F.col("date").isNotNull())
            .groupBy("region", F.year("date").alias("year"))
            .agg(F.count(F.lit(1)).alias("rows"),
@@ -87,10 +94,12 @@ def explicit_share_by_region(rows: DataFrame) -> DataFrame:
 
 
 def _finite_mean(c: str):
+    """Mean over values that are neither null nor NaN."""
     return F.avg(F.when(~F.isnan(F.col(c)), F.col(c)))
 
 
 def audio_profile_by_region(rows: DataFrame) -> DataFrame:
+    """Per (region, chart, year): rows and the mean of four audio features (NaN ignored)."""
     return (rows.where(F.col("date").isNotNull())
             .groupBy("region", "chart", F.year("date").alias("year"))
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -122,6 +131,7 @@ def trend_recheck(rows: DataFrame) -> DataFrame:
 
 
 def chart_position_conflicts(rows: DataFrame) -> DataFrame:
+    """Chart positions (date, region, chart, rank) held by two or more distinct tracks."""
     return (rows.where(F.col("date").isNotNull() & F.col("region").isNotNull()
                        & F.col("chart").isNotNull() & F.col("rank").isNotNull()
                        & F.col("track_id").isNotNull())
@@ -131,6 +141,7 @@ def chart_position_conflicts(rows: DataFrame) -> DataFrame:
 
 
 def release_to_chart_lag(rows: DataFrame) -> DataFrame:
+    """Per track: latest release date, first chart date and the days between them."""
     per_track = (rows.where(F.col("track_id").isNotNull())
                  .groupBy("track_id")
                  .agg(F.max("release_date").alias("release_date"), F.min("date").alias("first_date"))
@@ -159,6 +170,7 @@ def approx_stream_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def artist_region_reach(rows: DataFrame) -> DataFrame:
+    """Per credited name: distinct regions and distinct (region, chart) pairs it charted in."""
     return (credited(rows, "region", "chart")
             .groupBy("artist")
             .agg(F.count_distinct("region").alias("regions"),
@@ -179,6 +191,7 @@ def debut_counts(rows: DataFrame) -> DataFrame:
 
 
 def viral_to_top_conversion(rows: DataFrame) -> DataFrame:
+    """Tracks that reached both charts of a region, with first dates and the lag in days."""
     firsts = (rows.where(F.col("track_id").isNotNull() & F.col("region").isNotNull()
                          & F.col("date").isNotNull())
               .groupBy("track_id", "region")
@@ -204,6 +217,7 @@ def artist_first_chart(rows: DataFrame) -> DataFrame:
 
 
 def market_coverage(rows: DataFrame) -> DataFrame:
+    """Per market code: distinct tracks whose rows list the market."""
     markets = (rows.where(F.col("track_id").isNotNull())
                .select(F.explode(market_list("available_markets")).alias("market"), "track_id")
                .where(F.col("market") != ""))
@@ -239,12 +253,14 @@ def track_artists(rows: DataFrame) -> DataFrame:
 
 
 def artist_collaborations(rows: DataFrame) -> DataFrame:
+    """Unordered pairs of names credited on a common track, with the number of shared tracks."""
     pairs = co_membership(track_artists(rows), "track_id", "artist")
     return pairs.select(F.col("a").alias("artist_a"), F.col("b").alias("artist_b"),
                         F.col("shared").alias("shared_tracks"))
 
 
 def region_similarity(rows: DataFrame) -> DataFrame:
+    """Jaccard similarity of the track sets of every pair of regions sharing a track."""
     members = rows.where(F.col("region").isNotNull() & F.col("track_id").isNotNull()).select("region", "track_id")
     sizes = members.distinct().groupBy("region").agg(F.count(F.lit(1)).alias("_n"))
     pairs = co_membership(members, "track_id", "region")

@@ -20,23 +20,27 @@ def current_rows(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
 
 
 def silver_of_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows of the stored bronze table."""
     return cleanse(stored_bronze(spark, data_dir))
 
 
 # --- column functions -------------------------------------------------------------
 
 def split_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct credit text of the delivery log with its list of names."""
     texts = delivery_log(spark, data_dir).select("artist").distinct()
     return texts.select("artist", artist_list("artist").alias("artists"))
 
 
 def parse_market_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct market text of the stored table with its codes and their count."""
     texts = stored_bronze(spark, data_dir).select("available_markets").distinct()
     markets = market_list("available_markets")
     return texts.select("available_markets", markets.alias("markets"), F.size(markets).cast("int").alias("market_count"))
 
 
 def narrow_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count and code columns of the stored table narrowed to integers as silver stores them."""
     b = stored_bronze(spark, data_dir)
     return b.select("id", narrow_to_long("streams").alias("streams"), narrow_to_long("duration_ms").alias("duration_ms"),
                     narrow_to_int("af_key").alias("af_key"), narrow_to_int("af_mode").alias("af_mode"),
@@ -44,6 +48,7 @@ def narrow_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name-based keys of every credited name and track id of the delivery log."""
     log = delivery_log(spark, data_dir)
     names = (log.select(F.explode(artist_list("artist")).alias("name"))
              .unionByName(log.select(F.col("track_id").alias("name")))
@@ -52,6 +57,7 @@ def surrogate_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per credited name per delivered row, with its 1-based position in the credit."""
     log = delivery_log(spark, data_dir)
     return log.select("id", "date", "region", "chart", "track_id",
                       F.posexplode(artist_list("artist")).alias("pos", "artist")).select(
@@ -61,30 +67,37 @@ def explode_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- layers -----------------------------------------------------------------------
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows of the stored bronze table (one per bronze row)."""
     return silver_of_store(spark, data_dir)
 
 
 def gold_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart fact: every silver row with its song key."""
     return gold.chart_fact(silver_of_store(spark, data_dir))
 
 
 def gold_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist dimension: one row per distinct credited name with its key."""
     return gold.artist_dimension(silver_of_store(spark, data_dir))
 
 
 def gold_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct song attribute rows with the song key (a changed track has several)."""
     return gold.song_versions(silver_of_store(spark, data_dir))
 
 
 def gold_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist-to-song edge list: one SINGS edge per distinct (name, track)."""
     return gold.artist_song_edges(silver_of_store(spark, data_dir))
 
 
 def song_latest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One song row per track: attributes of its latest chart appearance."""
     return gold.song_latest(silver_of_store(spark, data_dir))
 
 
 def song_attribute_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks with several attribute versions, with their first and last chart dates."""
     silver = silver_of_store(spark, data_dir)
     versions = (gold.song_versions(silver).groupBy("track_id").agg(F.count(F.lit(1)).alias("versions"))
                 .where("versions >= 2"))
@@ -94,6 +107,7 @@ def song_attribute_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edge_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges whose source is no artist row or whose target is no song row."""
     silver = silver_of_store(spark, data_dir)
     artists = gold.artist_dimension(silver).select(F.col("artistUUID").alias("sourceUUID"), F.lit(True).alias("_a"))
     songs = gold.song_latest(silver).select(F.col("songUUID").alias("targetUUID"), F.lit(True).alias("_s"))
@@ -106,6 +120,7 @@ def edge_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_song_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist row: the number of songs it sings in the edge list (0 if none)."""
     silver = silver_of_store(spark, data_dir)
     degree = (gold.artist_song_edges(silver).groupBy(F.col("sourceUUID").alias("artistUUID"))
               .agg(F.count(F.lit(1)).alias("songs")))
@@ -118,6 +133,7 @@ LOOKUP_ARTISTS = ("Velmora Quist", "Orrin Daskell", "하늘빛 소리", "Zoë Ma
 
 
 def dimension_lookup(spark: SparkSession, data_dir: str, names=LOOKUP_ARTISTS) -> DataFrame:
+    """Artist rows whose name is exactly one of ``names``, sorted by name."""
     artists = gold.artist_dimension(silver_of_store(spark, data_dir))
     return artists.where(F.col("artist").isin(*names)).orderBy("artist")
 
@@ -125,19 +141,23 @@ def dimension_lookup(spark: SparkSession, data_dir: str, names=LOOKUP_ARTISTS) -
 # --- the current chart state ---------------------------------------------------------
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table merged with the newest deliveries, each row labelled updated, inserted or kept."""
     return current.apply_deliveries(stored_bronze(spark, data_dir), delivery_log(spark, data_dir), with_action=True)
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest delivered row of each chart position; null-key rows all pass."""
     return current.newest_deliveries(delivery_log(spark, data_dir))
 
 
 def table_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` current rows in key order (nulls first), all columns untruncated."""
     order = [F.col(c).asc_nulls_first() for c in ("date", "region", "chart", "track_id", "id")]
     return current_rows(spark, data_dir).orderBy(*order).limit(n)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the three input tables."""
     def count_of(name: str) -> DataFrame:
         return (spark.read.parquet(table_path(data_dir, name))
                 .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
@@ -145,35 +165,43 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parquet_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery log read with the bronze schema, bound by name."""
     return read_typed_parquet(spark, table_path(data_dir, "chart_entries"), BRONZE_SCHEMA)
 
 
 def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery log checked against the bronze schema and returned in its order."""
     return conform(spark.read.parquet(table_path(data_dir, "chart_entries")), BRONZE_SCHEMA)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null and distinct counts of every column of the delivery log."""
     return quality.column_profile(delivery_log(spark, data_dir))
 
 
 def row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered rows that break a rule of the chart schema, with the broken rules."""
     _, bad = quality.split_valid(delivery_log(spark, data_dir))
     return bad.select("id", "src_file", "failed")
 
 
 def whole_row_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery log without exact repeats over the 29 chart columns."""
     return quality.whole_row_distinct(delivery_log(spark, data_dir))
 
 
 def delivery_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered more than once, identical in every column, with their copies."""
     return quality.delivery_duplicates(delivery_log(spark, data_dir))
 
 
 def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered rows that arrived more than seven days after their chart date."""
     return quality.late_deliveries(delivery_log(spark, data_dir))
 
 
 def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credited names that differ only by case, outer white space or Unicode form."""
     return quality.artist_name_variants(delivery_log(spark, data_dir))
 
 
@@ -215,6 +243,7 @@ region_similarity = _report(reports.region_similarity, ("region", "track_id"))
 
 
 def _collab_graph(spark: SparkSession, data_dir: str):
+    """Nodes (credited names on rows with a track) and edges (collaborations) of the current state."""
     rows = current_rows(spark, data_dir, ("artist", "track_id"))
     nodes = reports.track_artists(rows).select(F.col("artist").alias("node")).distinct()
     edges = reports.artist_collaborations(rows).select(F.col("artist_a").alias("a"), F.col("artist_b").alias("b"))
@@ -222,6 +251,7 @@ def _collab_graph(spark: SparkSession, data_dir: str):
 
 
 def artist_collab_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every collaborating artist with the smallest name of its component and its size."""
     nodes, edges = _collab_graph(spark, data_dir)
     labels = graph.connected_components(nodes, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
@@ -229,5 +259,6 @@ def artist_collab_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every artist on the undirected collaboration graph."""
     nodes, edges = _collab_graph(spark, data_dir)
     return graph.pagerank_undirected(nodes, edges).select(F.col("node").alias("artist"), "score")
