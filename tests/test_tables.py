@@ -100,3 +100,12 @@ def test_repeated_stored_keys_stay_repeated_after_compaction(spark, scratch):
     tables.write_batch(spark.createDataFrame([(1, 3, "y")], SCHEMA_DDL), path, 1, ["A"])
     got = sorted((r.A, r.C) for r in tables.read_current(spark, path, s, ["A"]).collect())
     assert got == [(1, "y"), (1, "y"), (2, "c")]
+
+
+def test_command_line_arguments():
+    from chartlake.__main__ import parse
+    a = parse(["gold", "--input", "s", "--chart-data-output", "c", "--artist-data-output", "a",
+               "--song-data-output", "g", "--relationship-data-output", "r"])
+    assert (a.layer, a.chart_data_output, a.relationship_data_output, a.checkpoint) == ("gold", "c", "r", None)
+    with pytest.raises(SystemExit):
+        parse(["silver", "--input", "x"])
