@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions import artist_list, market_list
+from chartlake.functions import artist_list, market_list, name_uuid
+from chartlake.schemas import SONG_ATTRIBUTES
 
 
 def credited(rows: DataFrame, *cols: str) -> DataFrame:
@@ -270,3 +271,29 @@ def region_similarity(rows: DataFrame) -> DataFrame:
     combined = F.col("_na") + F.col("_nb") - F.col("shared")
     return out.select(F.col("a").alias("region_a"), F.col("b").alias("region_b"), "shared",
                       combined.alias("combined"), (F.col("shared") / combined).alias("jaccard"))
+
+
+def artist_monthly_reach(rows: DataFrame) -> DataFrame:
+    """Per (credited name, month): chart rows and the distinct regions it charted in,
+    to follow how an artist spreads across markets."""
+    return (credited(rows.where(F.col("date").isNotNull()), "date", "region")
+            .groupBy("artist", month_of().alias("month"))
+            .agg(F.count(F.lit(1)).alias("entries"), F.count_distinct("region").alias("regions")))
+
+
+def song_attribute_history(silver: DataFrame) -> DataFrame:
+    """Song versions with validity dates (a slowly changing dimension of Type 2).
+
+    A version is one distinct combination of the 20 track attributes of a track.
+    ``valid_from`` is the first chart date it was seen, ``valid_to`` the first date of
+    the track's next version (exclusive; null for the newest), ``version`` counts from
+    1.  Versions are numbered per track with a window bounded by the track's versions.
+    """
+    seen = (silver.where(F.col("track_id").isNotNull() & F.col("date").isNotNull())
+            .groupBy(*SONG_ATTRIBUTES).agg(F.min("date").alias("valid_from"), F.max("date").alias("last_seen")))
+    by_track = Window.partitionBy("track_id").orderBy("valid_from", "last_seen", F.hash(*SONG_ATTRIBUTES))
+    return (seen.withColumn("version", F.row_number().over(by_track).cast("int"))
+            .withColumn("valid_to", F.lead("valid_from").over(by_track))
+            .select(name_uuid("track_id").alias("songUUID"), "track_id", "version", "valid_from", "valid_to",
+                    F.col("valid_to").isNull().alias("is_current"), "last_seen",
+                    *[c for c in SONG_ATTRIBUTES if c != "track_id"]))

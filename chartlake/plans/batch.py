@@ -242,6 +242,14 @@ artist_collaborations = _report(reports.artist_collaborations, ("artist", "track
 region_similarity = _report(reports.region_similarity, ("region", "track_id"))
 
 
+artist_monthly_reach = _report(reports.artist_monthly_reach, ("artist", "date", "region"))
+
+
+def song_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity-dated song versions over the current chart state."""
+    return reports.song_attribute_history(cleanse(current_rows(spark, data_dir)))
+
+
 def _collab_graph(spark: SparkSession, data_dir: str):
     """Nodes (credited names on rows with a track) and edges (collaborations) of the current state."""
     rows = current_rows(spark, data_dir, ("artist", "track_id"))

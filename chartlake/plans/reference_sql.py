@@ -367,6 +367,12 @@ SONG_DIMENSION_OF_LOG = f"""SELECT {name_uuid('track_id')} AS songUUID, {SONG_LI
     WHERE track_id IS NOT NULL) WHERE rn = 1"""
 
 
+ARTIST_MONTHLY_REACH = CURRENT_ROWS_CTE + CREDITS_CTE + """
+SELECT artist, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS entries,
+       count(DISTINCT region) AS regions
+FROM credits WHERE date IS NOT NULL GROUP BY ALL"""
+
+
 def by_query() -> dict[str, str]:
     """Statements keyed by the job they state."""
     return {
@@ -425,4 +431,5 @@ def by_query() -> dict[str, str]:
         "streaming_artist_dimension": ARTIST_DIMENSION_OF_LOG,
         "streaming_region_totals": REGION_TOTALS_OF_LOG,
         "streaming_song_dimension": SONG_DIMENSION_OF_LOG,
+        "artist_monthly_reach": ARTIST_MONTHLY_REACH,
     }

@@ -108,3 +108,20 @@ def test_name_variants(spark, data_root):
     want = {f: sorted(v, key=lambda s: s.encode()) for f, v in forms.items() if len(v) >= 2}
     got = {r.normalized: r.variants for r in batch.artist_name_variants(spark, path).collect()}
     assert got == want
+
+
+def test_song_history_versions_chain(spark, lake):
+    path, _ = lake
+    hist = batch.song_dimension_history(spark, path)
+    rows = hist.collect()
+    by_track = defaultdict(list)
+    for r in rows:
+        by_track[r.track_id].append(r)
+    versions = batch.gold_song(spark, path)
+    assert len(by_track) >= versions.select("track_id").distinct().count() * 0.9
+    for track, vs in by_track.items():
+        vs.sort(key=lambda r: r.version)
+        assert [r.version for r in vs] == list(range(1, len(vs) + 1))
+        assert [r.is_current for r in vs] == [False] * (len(vs) - 1) + [True]
+        for a, b in zip(vs, vs[1:]):
+            assert a.valid_to == b.valid_from and a.valid_from <= b.valid_from
