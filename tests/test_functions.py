@@ -77,3 +77,16 @@ def test_functions_stay_in_the_jvm(spark):
     plan = df.select(artist_list("a"), market_list("m"), narrow_to_int("x"), name_uuid(F.col("a")))._jdf \
         .queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+PLAN_JOBS = ["artist_chart_stats", "merge_upsert", "latest_per_key", "silver_transform", "gold_song",
+             "gold_relationship", "trend_recheck", "debut_counts", "region_similarity", "artist_collaborations",
+             "row_validation", "top_tracks_per_month", "song_latest_attributes"]
+
+
+@pytest.mark.parametrize("name", PLAN_JOBS)
+def test_plans_stay_in_the_jvm_without_nested_loops(spark, sf001, name):
+    from chartlake.plans import batch
+    plan = getattr(batch, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
+        assert bad not in plan
