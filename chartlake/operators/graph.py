@@ -23,12 +23,13 @@ def undirected(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         checkpoint_every: int = 4, max_rounds: int = 1000) -> DataFrame:
+                         checkpoint_every: int = 1, max_rounds: int = 1000) -> DataFrame:
     """Label every node with the smallest node name of its component.
 
     Min-label propagation: each round a node takes the smallest label among itself
     and its neighbours.  Stops when no label changes; the number of rounds is the
-    component diameter.  ``edges`` has columns ``a`` and ``b``.  Output: ``node``,
+    component diameter.  Each round is materialized by default, so the change test
+    reads it instead of recomputing it.  ``edges`` has columns ``a`` and ``b``.  Output: ``node``,
     ``component``.
     """
     checkpoint_root(edges.sparkSession)
