@@ -22,32 +22,47 @@ def undirected(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     return fwd.unionByName(fwd.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         checkpoint_every: int = 1, max_rounds: int = 1000) -> DataFrame:
-    """Label every node with the smallest node name of its component.
-
-    Min-label propagation: each round a node takes the smallest label among itself
-    and its neighbours.  Stops when no label changes; the number of rounds is the
-    component diameter.  Each round is materialized by default, so the change test
-    reads it instead of recomputing it.  ``edges`` has columns ``a`` and ``b``.  Output: ``node``,
-    ``component``.
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
+    """Label every node with the smallest node of its component.
+
+    ``edges`` has columns ``a`` and ``b`` of the node's type; self loops and repeated
+    edges are ignored.  Output: ``node``, ``component``, one row per distinct node.
+
+    Star contraction: each round first links every larger neighbour of a node to the
+    node's smallest neighbour, then does the same among the smaller neighbours.  Edges
+    only ever move towards smaller nodes, and the rounds grow with the logarithm of the
+    component's size, not with its diameter.  When a round changes nothing, every edge
+    joins a node to its component's smallest one.
     """
     checkpoint_root(edges.sparkSession)
-    adj = undirected(edges).checkpoint()
-    labels = nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).distinct().checkpoint()
-    for rnd in range(1, max_rounds + 1):
-        offered = adj.join(labels, adj.src == labels.node).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        if rnd % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if not changed:
+    # High node first: every edge (u, v) has u > v.
+    current = (edges.where(F.col("a") != F.col("b"))
+               .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+               .distinct().checkpoint())
+    state = _edge_state(current)
+    while state[0]:
+        both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        large = (both.join(lowest, "u").where(F.col("v") > F.col("u"))
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(lowest, "u").where(F.col("v") != F.col("m"))
+                 .select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(lowest.select("u", F.col("m").alias("v"))))
+        current = small.distinct().checkpoint()
+        before, state = state, _edge_state(current)
+        if state == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+    roots = current.groupBy("u").agg(F.min("v").alias("component"))
+    names = nodes.select(F.col(node).alias("node")).distinct()
+    return (names.join(roots, names.node == roots.u, "left")
+            .select(F.col("node").alias(node), F.coalesce("component", "node").alias("component")))
+
+
+def _edge_state(edges: DataFrame) -> tuple[int, int]:
+    """Number of edges and a checksum that does not depend on their order."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    return row[0], row[1]
 
 
 def pagerank_undirected(nodes: DataFrame, edges: DataFrame, node: str = "node",
