@@ -9,14 +9,16 @@ n-gram hashes, and only over the entries that can decide:
 * All n-grams have one global order, frequent ones last.  Two rows that reach the
   threshold share an n-gram among the first ``n - ceil(threshold * n) + 1`` of each
   (prefix filtering), so only those entries are dealt to the blocks.
-* A block drops pairs whose sizes, or whose remaining entries after the shared one, are
-  too few for the overlap that the threshold asks for.
+* A block adds up the overlap of each pair among its entries and drops pairs of sizes that
+  are too far apart.  All blocks' counts of a pair, plus the entries that were not dealt,
+  bound its overlap; pairs below what the threshold asks of their sizes are dropped.
 * The overlap of the pairs that are left is counted over the whole sets.
 
 An entry column with many rows is the trace of a large group of near copies.  Its rows are
-first paired with one of them only; after those links have been followed, just rows that
-are still in different groups are paired.  No link between different groups is lost, and a
-large group costs about as many pairs as it has members.
+first paired with one of them only.  Where those links leave different groups in a column,
+the whole sets of its rows are multiplied in blocks of rows by rows, which pass on just
+enough links to connect what belongs together.  So no link between different groups is
+lost, and no task holds more than one block.
 """
 
 from __future__ import annotations
@@ -38,6 +40,9 @@ BLOCK_ENTRIES = 500_000
 SMALL_COLUMN = 24
 #: N-grams sorted last because they are frequent: a bound on what is broadcast (2 MB).
 FREQUENT = 1 << 17
+#: Rows on each side of a block when a gathering of large columns is multiplied.
+GATHERED = 400
+_SLICE = 4096
 _COUNT_ENTRIES = 4 << 20
 
 _DESCRIBED = "row_key long, doc_id long, n long, class long, gram long, seen long"
@@ -93,10 +98,10 @@ def _prefixes(width: int, percent: int, blocks: int, frequent):
         known, rank = frequent.value
         for _, _, grams, sizes, classes in _sets(batches, width):
             _, own = np.unique(classes, return_index=True)
-            parts, of, places = [], [], []
+            parts, of = [], []
             for i in own[sizes[own] > 0].tolist():
                 g = grams[i]
-                need = len(g) - -(-percent * len(g) // 100) + 1
+                need = _dealt(len(g), percent)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, g), len(known) - 1)
                     often = known[at] == g
@@ -107,10 +112,9 @@ def _prefixes(width: int, percent: int, blocks: int, frequent):
                     g = rare
                 parts.append(g[:need])
                 of.append(np.full(need, i))
-                places.append(np.arange(need))
             if not parts:
                 continue
-            gram, of, place = np.concatenate(parts), np.concatenate(of), np.concatenate(places).astype(np.uint32)
+            gram, of = np.concatenate(parts), np.concatenate(of)
             block = (gram % np.uint64(blocks)).astype(np.int64)
             order = np.argsort(block, kind="stable")
             cuts = np.flatnonzero(np.diff(block[order], prepend=-1, append=-1))
@@ -120,50 +124,62 @@ def _prefixes(width: int, percent: int, blocks: int, frequent):
                 pa.array([gram[x].tobytes() for _, x in rows], pa.binary()),
                 pa.array([classes[of[x]].tobytes() for _, x in rows], pa.binary()),
                 pa.array([sizes[of[x]].astype(np.uint32).tobytes() for _, x in rows], pa.binary()),
-                pa.array([place[x].tobytes() for _, x in rows], pa.binary()),
-            ], names=["block", "grams", "classes", "sizes", "places"])
+            ], names=["block", "grams", "classes", "sizes"])
     return run
 
 
+def _dealt(n, percent: int):
+    """Number of a set's n-grams that are dealt to blocks."""
+    return n - -(-percent * n // 100) + 1
+
+
 def _product(percent: int):
-    """The pairs of one block that may reach the threshold, and the rows of its large columns."""
-    names = ["a", "b", "gram", "n", "place"]
+    """Overlap counts of the pairs of one block, and the rows of its large columns.
 
+    A pair from a large column has a null count, since not all of its columns are paired.
+    """
     def run(block: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(block.column(name).to_pylist()), kind)
-        gram, doc = read("grams", np.uint64), read("classes", np.int64)
-        n, place = read("sizes", np.uint32).astype(np.int64), read("places", np.uint32).astype(np.int64)
+        gram, doc, n = read("grams", np.uint64), read("classes", np.int64), read("sizes", np.uint32).astype(np.int64)
         order = np.lexsort((doc, gram))
-        gram, doc, n, place = gram[order], doc[order], n[order], place[order]
+        gram, doc, n = gram[order], doc[order], n[order]
         new = np.ones(len(gram), bool)
         new[1:] = (gram[1:] != gram[:-1]) | (doc[1:] != doc[:-1])
-        gram, doc, n, place = gram[new], doc[new], n[new], place[new]
+        gram, doc, n = gram[new], doc[new], n[new]
         begin = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]]))
         members = np.diff(np.append(begin, len(gram)))
         first, many = np.repeat(begin, members), np.repeat(members, members)
 
-        def kept(i, j):
-            low, high = np.minimum(n[i], n[j]), np.maximum(n[i], n[j])
-            left = np.minimum(n[i] - place[i], n[j] - place[j])
-            ok = (100 * low >= percent * high) & ((100 + percent) * left >= percent * (low + high))
+        def near(i, j):
+            ok = 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
             return i[ok], j[ok]
 
-        pairs = []
+        small = []
         for step in range(1, SMALL_COLUMN):
             i = np.flatnonzero((many > step) & (many <= SMALL_COLUMN))
             i = i[i + step < first[i] + many[i]]
             if not len(i):
                 break
-            pairs.append(kept(i, i + step))
+            small.append(near(i, i + step))
         large = np.flatnonzero(many > SMALL_COLUMN)
-        pairs.append(kept(first[large], large))
-        i, j = (np.concatenate(x) for x in zip(*pairs, strict=True))
-        ab = np.unique(np.stack([doc[i], doc[j]], 1)[doc[i] != doc[j]], axis=0)
-        none, empty = pa.nulls(len(ab), pa.int64()), pa.nulls(len(large), pa.int64())
+        i, j = near(first[large], large)
+        i, j = i[i != j], j[i != j]
+
+        def pairs(i, j, counted: bool):
+            order = np.lexsort((doc[j], doc[i]))
+            i, j = i[order], j[order]
+            new = np.ones(len(i), bool)
+            new[1:] = (doc[i][1:] != doc[i][:-1]) | (doc[j][1:] != doc[j][:-1])
+            at = np.flatnonzero(new)
+            hits = np.diff(np.append(at, len(i)))
+            i, j = i[at], j[at]
+            return pa.table({"a": doc[i], "b": doc[j], "gram": pa.nulls(len(i), pa.int64()), "n": n[i], "m": n[j],
+                             "hits": pa.array(hits, pa.int64()) if counted else pa.nulls(len(i), pa.int64())})
+
+        empty = pa.nulls(len(large), pa.int64())
         return pa.concat_tables([
-            pa.table([pa.array(ab[:, 0]), pa.array(ab[:, 1]), none, none, none], names=names),
-            pa.table([pa.array(doc[large]), empty, pa.array(gram[large].view(np.int64)), pa.array(n[large]),
-                      pa.array(place[large])], names=names)])
+            *([pairs(*(np.concatenate(x) for x in zip(*small, strict=True)), True)] if small else []), pairs(i, j, False),
+            pa.table({"a": doc[large], "b": empty, "gram": gram[large].view(np.int64), "n": n[large], "m": empty, "hits": empty})])
     return run
 
 
@@ -190,6 +206,40 @@ def _overlaps(percent: int):
     return run
 
 
+def _dense_product(percent: int):
+    """Links that connect the rows of one block as all its links would."""
+    def run(block: pa.Table) -> pa.Table:
+        docs = block.column("class").to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in block.column("grams").to_pylist()]
+        n = np.array([len(x) for x in sets])
+        _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(n)), n)
+        shared = count > 1
+        row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        overlap = np.zeros((len(n), len(n)), np.float32)
+        for at in range(0, int(shared.sum()), _SLICE):
+            lo, hi = np.searchsorted(column, [at, at + _SLICE])
+            entries = np.zeros((len(n), _SLICE), np.float32)
+            entries[row[lo:hi], column[lo:hi] - at] = 1
+            overlap += entries @ entries.T
+        linked = (100 + percent) * overlap >= percent * (n[:, None] + n)
+        a, b, left = [], [], np.ones(len(n), bool)
+        for start in range(len(n)):
+            reached = [start] if left[start] else []
+            left[start] = False
+            while reached:
+                i = reached.pop()
+                new = np.flatnonzero(linked[i] & left).tolist()
+                left[new] = False
+                a += [docs[i]] * len(new)
+                b += docs[new].tolist()
+                reached += new
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """One row per row of ``docs`` with its set size and the smallest id of its linked group.
 
@@ -217,39 +267,48 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     entries = (rows.agg(F.sum("n")).first()[0] or 0) * (100 - percent) // 100
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), entries // BLOCK_ENTRIES + 1)
     found = (texts.select("text").mapInArrow(_prefixes(width, percent, blocks, frequent),
-                                             "block long, grams binary, classes binary, sizes binary, places binary")
-             .groupBy("block").applyInArrow(_product(percent), "a long, b long, gram long, n long, place long")
+                                             "block long, grams binary, classes binary, sizes binary")
+             .groupBy("block").applyInArrow(_product(percent), "a long, b long, gram long, n long, m long, hits long")
              .checkpoint())
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.distinct()
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    def whole_sets(wanted: DataFrame) -> DataFrame:
+        """The sets of some classes, read again from one text of each."""
         chosen = rows.join(wanted, "class").groupBy("class").agg(F.min("row_key").alias("row_key")).select("row_key")
-        sets = (texts.select("row_key", "text").join(chosen, "row_key").select("text")
-                .mapInArrow(_whole_sets(width), "class long, grams binary").checkpoint())
-        return (pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("grams_a")), "a")
-                .join(sets.select(F.col("class").alias("b"), F.col("grams").alias("grams_b")), "b")
-                .mapInArrow(_overlaps(percent), "a long, b long").checkpoint())
-
-    links = linked(found.where("b is not null").select("a", "b"))
-    groups = connected_components(links.select(F.explode(F.array("a", "b")).alias("node")), links).checkpoint()
-
-    # Rows of large columns that the first links left in different groups.
-    large = (found.where("gram is not null").select(F.col("a").alias("class"), "gram", "n", "place")
+        return (texts.select("row_key", "text").join(chosen, "row_key").select("text")
+                .mapInArrow(_whole_sets(width), "class long, grams binary"))
+
+    # What was not dealt of either set can still overlap.
+    rest = F.greatest(*(F.col(c) - (F.col(c) - F.ceil(F.col(c) * percent / 100) + 1) for c in ("n", "m")))
+    counted = found.where("b is not null").groupBy("a", "b").agg(
+        F.first("n").alias("n"), F.first("m").alias("m"), F.sum("hits").alias("hits"), F.count_if(F.col("hits").isNull()).alias("open"))
+    pairs = (counted.where((F.col("open") > 0) | ((100 + percent) * (F.col("hits") + rest) >= percent * (F.col("n") + F.col("m"))))
+             .select("a", "b").checkpoint())
+    sets = whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()).checkpoint()
+    links = (pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("grams_a")), "a")
+             .join(sets.select(F.col("class").alias("b"), F.col("grams").alias("grams_b")), "b")
+             .mapInArrow(_overlaps(percent), "a long, b long").checkpoint())
+    ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    groups = connected_components(ends(links), links).checkpoint()
+
+    # Large columns whose rows are still in different groups.
+    large = (found.where("gram is not null").select(F.col("a").alias("class"), "gram")
              .join(groups.withColumnRenamed("node", "class"), "class", "left")
              .withColumn("component", F.coalesce("component", "class")))
     split = large.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    large = large.join(split.select("gram"), "gram").checkpoint()
+    large = large.join(split.select("gram"), "gram").select(F.col("class").alias("a"), F.col("gram").alias("b")).checkpoint()
     if not large.isEmpty():
-        x, y = large.alias("x"), large.alias("y")
-        low, high = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
-        left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
-        rest = (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.class") < F.col("y.class"))
-                       & (F.col("x.component") != F.col("y.component")) & (100 * low >= percent * high)
-                       & ((100 + percent) * left >= percent * (low + high)))
-                .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
-        links = links.unionByName(linked(rest))
-        groups = connected_components(links.select(F.explode(F.array("a", "b")).alias("node")), links)
+        # Rows that share such columns gather; a gathering is multiplied block by block.
+        members = (connected_components(large.select(F.col("a").alias("node")), large)
+                   .select(F.col("node").alias("class"), F.col("component").alias("gathering")))
+        sizes = members.groupBy("gathering").agg(F.ceil(F.count(F.lit(1)) / GATHERED).alias("parts"))
+        part = F.pmod(F.xxhash64("class"), F.col("parts"))
+        placed = (members.join(sizes, "gathering").withColumn("part", part)
+                  .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+                  .select("class", "gathering", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi")))
+        more = (placed.join(whole_sets(members.select("class")), "class").groupBy("gathering", "lo", "hi")
+                .applyInArrow(_dense_product(percent), "a long, b long").checkpoint())
+        links = links.unionByName(more)
+        groups = connected_components(ends(links), links).checkpoint()
 
     # Texts without words are never linked.
     classes = (rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("lowest"))
