@@ -13,12 +13,10 @@ where that share is largest.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartlake.llm import textblocks as tb
 from chartlake.session import checkpoint_root
@@ -29,7 +27,6 @@ BAND = (0.0005, 0.05)
 SUBSETS = 24
 SCALES = (2, 4, 6, 8, 10)  # subsets hold one term in 4, 16, 64, 256 and 1024
 _COUNTED = 4 << 20
-_EMPTY = "0000"
 
 
 def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,13 +130,25 @@ def fingerprint(docs: DataFrame, columns: dict[str, str], terms: np.ndarray) ->
     return docs.mapInArrow(run, ", ".join(fields))
 
 
-def likeness(a: str, b: str):
-    """How alike two fingerprint columns are, from 0 to 1 (equal ones: 1)."""
-    shares = []
-    for s in range(len(SCALES)):
-        pairs = F.transform(F.sequence(F.lit(s * SUBSETS), F.lit((s + 1) * SUBSETS - 1)), lambda i: F.struct(
-            F.substring(F.col(a), i * 4 + 1, F.lit(4)).alias("x"), F.substring(F.col(b), i * 4 + 1, F.lit(4)).alias("y")))
-        told = F.filter(pairs, lambda p: (p["x"] != _EMPTY) | (p["y"] != _EMPTY))
-        # Few subsets with terms would make chance hits count much.
-        shares.append(F.size(F.filter(told, lambda p: p["x"] == p["y"])) / F.greatest(F.size(told), F.lit(SUBSETS // 3)))
-    return F.when(F.col(a) == F.col(b), 1.0).otherwise(reduce(F.greatest, shares))
+def compare(docs: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add how alike two fingerprint columns are, from 0 to 1: ``pairs`` maps new names to columns.
+
+    Equal fingerprints are 1, also those of two empty texts.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = {c: np.frombuffer(bytes.fromhex("".join(batch.column(c).to_pylist())), ">u2")
+                      .reshape(-1, len(SCALES), SUBSETS) for c in {c for pair in pairs.values() for c in pair}}
+            new = []
+            for a, b in pairs.values():
+                x, y = hashes[a], hashes[b]
+                told = ((x != 0) | (y != 0)).sum(2)
+                alike = ((x == y) & (x != 0)).sum(2)
+                # Few subsets with terms would make chance hits count much.
+                shares = (alike / np.maximum(told, SUBSETS // 3)).max(1)
+                new.append(pa.array(np.where((x == y).all((1, 2)), 1.0, shares)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *pairs])
+
+    docs = docs.drop(*pairs)
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + [f"`{c}` double" for c in pairs]
+    return docs.mapInArrow(run, ", ".join(fields))
