@@ -29,7 +29,8 @@ from chartlake.llm import textblocks as tb
 
 FILE = "word_bpe_49k.json"
 #: Distinct pieces that a task remembers.
-REMEMBERED = 600_000
+REMEMBERED = 350_000
+_CHUNK = 3 << 20
 #: Unicode's white space, which is what separates words.
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -210,7 +211,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(description.value)
         for batch in batches:
-            for at, data, offsets in tb.chunks(batch.column("text")):
+            for at, data, offsets in tb.chunks(batch.column("text"), _CHUNK):
                 raw = data.tobytes()
                 ids = codec.encode([raw[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)])
                 yield pa.RecordBatch.from_arrays(
