@@ -103,16 +103,19 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
     docs = docs.drop("removed_lines", "removed_words", "_key", "_drop", "_new")
     key = F.xxhash64("doc_id", "text")
 
-    def marked(text):
-        raw = F.transform(F.split(text, "\n"), F.trim)
-        lines = F.filter(raw, lambda line: line != "")
-        return (F.transform(lines, lambda line: F.xxhash64(line)).alias("lines"),
-                F.transform(lines, lambda line: F.size(F.split(line, " "))).alias("words"),
-                F.filter(F.transform(raw, lambda line, i: F.when(line != "", i)), lambda i: i.isNotNull()).alias("numbers"))
-
-    read = (docs.where("text is not null").select(key.alias("row_key"), F.col("doc_id").isNull().alias("late"),
-                                                  F.col("doc_id").alias("id"), *marked(F.col("text")))
-            .checkpoint())
+    def marked(raw):
+        """Hashes, numbers of words and positions of the lines that are not blank."""
+        filled = F.filter(raw, lambda line: line != "")
+        spaces = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+        return F.struct(F.transform(filled, lambda line: F.xxhash64(line)).alias("lines"),
+                        F.transform(filled, lambda line: spaces(line) + 1).alias("words"),
+                        F.filter(F.transform(raw, lambda line, i: F.when(line != "", i)), lambda i: i.isNotNull()).alias("numbers"))
+
+    # A transform over an array of one, so that the text is split once for all three.
+    split = F.get(F.transform(F.array(F.transform(F.split("text", "\n"), F.trim)), marked), 0)
+    read = (docs.where("text is not null")
+            .select(key.alias("row_key"), F.col("doc_id").isNull().alias("late"), F.col("doc_id").alias("id"), split.alias("m"))
+            .select("row_key", "late", "id", "m.*").checkpoint())
     places = read.select("row_key", "late", "id", "words", "lines", F.posexplode("lines").alias("place", "line"))
     places = places.select("row_key", "late", "id", "place", F.get("words", "place").alias("n"), F.explode(F.array(
         F.col("line"), F.xxhash64("line", F.get("lines", F.col("place") + 1)))).alias("hash"))
