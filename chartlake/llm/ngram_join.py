@@ -23,6 +23,7 @@ lost, and no task holds more than one block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -297,15 +298,23 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     split = large.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     large = large.join(split.select("gram"), "gram").select(F.col("class").alias("a"), F.col("gram").alias("b")).checkpoint()
     if not large.isEmpty():
-        # Rows that share such columns gather; a gathering is multiplied block by block.
+        # Rows that share such columns gather.  Two sizes are close enough only within one of the
+        # overlapping ranges, so each range of a gathering is multiplied by itself, block by block.
+        reach = F.floor(F.log("n") / math.log(100 / percent + 1e-9)) if percent < 100 else F.col("n")
         members = (connected_components(large.select(F.col("a").alias("node")), large)
-                   .select(F.col("node").alias("class"), F.col("component").alias("gathering")))
-        sizes = members.groupBy("gathering").agg(F.ceil(F.count(F.lit(1)) / GATHERED).alias("parts"))
-        part = F.pmod(F.xxhash64("class"), F.col("parts"))
-        placed = (members.join(sizes, "gathering").withColumn("part", part)
+                   .select(F.col("node").alias("class"), F.col("component").alias("gathering"))
+                   .join(rows.groupBy("class").agg(F.first("n").alias("n")), "class")
+                   .join(groups.withColumnRenamed("node", "class"), "class", "left")
+                   .select("class", "gathering", F.coalesce("component", "class").alias("component"),
+                           F.explode(F.array(reach, reach - 1)).alias("range")))
+        sizes = (members.groupBy("gathering", "range")
+                 .agg(F.ceil(F.count(F.lit(1)) / GATHERED).alias("parts"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+                 .where("lo < hi").drop("lo", "hi"))
+        placed = (members.join(sizes, ["gathering", "range"]).withColumn("part", F.pmod(F.xxhash64("class"), F.col("parts")))
                   .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-                  .select("class", "gathering", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi")))
-        more = (placed.join(whole_sets(members.select("class")), "class").groupBy("gathering", "lo", "hi")
+                  .select("class", "gathering", "range", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"))
+                  .checkpoint())
+        more = (placed.join(whole_sets(placed.select("class").distinct()), "class").groupBy("gathering", "range", "lo", "hi")
                 .applyInArrow(_dense_product(percent), "a long, b long").checkpoint())
         links = links.unionByName(more)
         groups = connected_components(ends(links), links).checkpoint()
