@@ -43,6 +43,8 @@ SMALL_COLUMN = 24
 FREQUENT = 1 << 17
 #: Rows on each side of a block when a gathering of large columns is multiplied.
 GATHERED = 400
+#: So many row keys are sent to every task (8 MB); more are joined by shuffling the texts.
+BROADCAST_KEYS = 1_000_000
 _SLICE = 4096
 _COUNT_ENTRIES = 4 << 20
 
@@ -274,7 +276,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
 
     def whole_sets(wanted: DataFrame) -> DataFrame:
         """The sets of some classes, read again from one text of each."""
-        chosen = rows.join(wanted, "class").groupBy("class").agg(F.min("row_key").alias("row_key")).select("row_key")
+        chosen = rows.join(wanted, "class").groupBy("class").agg(F.min("row_key").alias("row_key")).select("row_key").checkpoint()
+        if chosen.count() <= BROADCAST_KEYS:
+            chosen = F.broadcast(chosen)
         return (texts.select("row_key", "text").join(chosen, "row_key").select("text")
                 .mapInArrow(_whole_sets(width), "class long, grams binary"))
 
