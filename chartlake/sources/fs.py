@@ -5,6 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+#: File streams skip files older than this beside the newest one seen; late files must not be lost.
+ANY_AGE = "36500d"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
