@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 8 << 20
+#: Bytes of text worked on at once: numpy needs some ten integers of eight bytes for each.
+CHUNK_BYTES = 2 << 20
 _PIECE = 1 << 20
 
 SPACE = np.zeros(256, bool)
