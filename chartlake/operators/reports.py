@@ -284,16 +284,25 @@ def artist_monthly_reach(rows: DataFrame) -> DataFrame:
 def song_attribute_history(silver: DataFrame) -> DataFrame:
     """Song versions with validity dates (a slowly changing dimension of Type 2).
 
-    A version is one distinct combination of the 20 track attributes of a track.
-    ``valid_from`` is the first chart date it was seen, ``valid_to`` the first date of
-    the track's next version (exclusive; null for the newest), ``version`` counts from
-    1.  Versions are numbered per track with a window bounded by the track's versions.
+    A version is a run of chart dates on which a track has the same 20 attributes; values that
+    return after others are a new version.  On a date with several combinations, the one on
+    most chart rows counts (then the greatest).  ``valid_from`` is the first chart date of the
+    version, ``valid_to`` that of the track's next one (exclusive; null for the newest),
+    ``version`` counts from 1.  The windows hold one row per track and date.
     """
-    seen = (silver.where(F.col("track_id").isNotNull() & F.col("date").isNotNull())
-            .groupBy(*SONG_ATTRIBUTES).agg(F.min("date").alias("valid_from"), F.max("date").alias("last_seen")))
-    by_track = Window.partitionBy("track_id").orderBy("valid_from", "last_seen", F.hash(*SONG_ATTRIBUTES))
-    return (seen.withColumn("version", F.row_number().over(by_track).cast("int"))
-            .withColumn("valid_to", F.lead("valid_from").over(by_track))
+    others = [c for c in SONG_ATTRIBUTES if c != "track_id"]
+    days = (silver.where(F.col("track_id").isNotNull() & F.col("date").isNotNull())
+            .groupBy("track_id", "date", F.struct(*others).alias("song")).agg(F.count(F.lit(1)).alias("rows"))
+            .groupBy("track_id", "date").agg(F.max(F.struct("rows", "song")).alias("top"))
+            .select("track_id", "date", "top.song"))
+    by_date = Window.partitionBy("track_id").orderBy("date")
+    starts = F.when(F.lag("song").over(by_date).eqNullSafe(F.col("song")), 0).otherwise(1)
+    seen = (days.withColumn("_starts", starts).withColumn("version", F.sum("_starts").over(by_date).cast("int"))
+            .groupBy("track_id", "version")
+            .agg(F.min("date").alias("valid_from"), F.max("date").alias("last_seen"), F.first("song").alias("song"))
+            .select("track_id", "version", "valid_from", "last_seen", "song.*"))
+    by_track = Window.partitionBy("track_id").orderBy("version")
+    return (seen.withColumn("valid_to", F.lead("valid_from").over(by_track))
             .select(name_uuid("track_id").alias("songUUID"), "track_id", "version", "valid_from", "valid_to",
                     F.col("valid_to").isNull().alias("is_current"), "last_seen",
                     *[c for c in SONG_ATTRIBUTES if c != "track_id"]))

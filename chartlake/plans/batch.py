@@ -9,6 +9,7 @@ from chartlake.functions import artist_list, market_list, name_uuid, narrow_to_i
 from chartlake.operators import current, gold, graph, quality, reports
 from chartlake.operators.silver import silver_transform as cleanse
 from chartlake.schemas import BRONZE_SCHEMA, conform
+from chartlake.session import scratch_dir
 from chartlake.sources.lake import delivery_log, read_typed_parquet, stored_bronze, table_path
 
 
@@ -180,9 +181,13 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered rows that break a rule of the chart schema, with the broken rules."""
-    _, bad = quality.split_valid(delivery_log(spark, data_dir))
-    return bad.select("id", "src_file", "failed")
+    """Write the delivered rows that break a rule of the chart schema to a quarantine table and
+    the others to an accepted table; the quarantined rows with the broken rules."""
+    root = scratch_dir(spark, "row-validation")
+    good, bad = quality.split_valid(delivery_log(spark, data_dir))
+    good.write.parquet(f"{root}/accepted")
+    bad.write.parquet(f"{root}/quarantine")
+    return spark.read.schema(bad.schema).parquet(f"{root}/quarantine").select("id", "src_file", "failed")
 
 
 def whole_row_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

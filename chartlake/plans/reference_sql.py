@@ -340,17 +340,16 @@ ROW_VALIDATION = f"""SELECT id, src_file, failed FROM (
              OR (af_mode IS NOT NULL AND ({is_nan('af_mode')} OR af_mode NOT IN (0, 1))) THEN 'bad_audio' END
     ], lambda x: x IS NOT NULL) AS failed FROM chart_entries) WHERE len(failed) > 0"""
 
-REFERENCE_KEY_MERGE = f"""WITH newest AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY date, track_id
-                                     ORDER BY src_time DESC, src_file DESC, id DESC NULLS LAST, {TIE_BREAK}) AS rn
-        FROM chart_entries WHERE date IS NOT NULL AND track_id IS NOT NULL) WHERE rn = 1
-    UNION ALL SELECT * FROM chart_entries WHERE date IS NULL OR track_id IS NULL),
-updates AS (SELECT * EXCLUDE (src_file, src_time) FROM newest)
-SELECT s.* FROM chart_store s WHERE NOT EXISTS (SELECT 1 FROM updates u WHERE u.date = s.date AND u.track_id = s.track_id)
-UNION ALL SELECT u.* FROM chart_store s JOIN updates u ON u.date = s.date AND u.track_id = s.track_id
-UNION ALL SELECT u.* FROM updates u
-WHERE NOT EXISTS (SELECT 1 FROM chart_store s WHERE u.date = s.date AND u.track_id = s.track_id)"""
+REFERENCE_KEY_MERGE = f"""WITH {NEWEST_DELIVERIES_CTE.strip()},
+known AS (SELECT DISTINCT date, track_id FROM chart_store WHERE date IS NOT NULL AND track_id IS NOT NULL),
+replacing AS (
+    SELECT * EXCLUDE (rn, src_file, src_time) FROM (
+        SELECT n.*, row_number() OVER (PARTITION BY date, track_id
+                                       ORDER BY src_time DESC, src_file DESC, id DESC NULLS LAST, {TIE_BREAK}) AS rn
+        FROM newest n SEMI JOIN known USING (date, track_id)) WHERE rn = 1)
+SELECT s.* FROM chart_store s ANTI JOIN replacing USING (date, track_id)
+UNION ALL SELECT r.* FROM chart_store s JOIN replacing r ON r.date = s.date AND r.track_id = s.track_id
+UNION ALL SELECT n.* EXCLUDE (src_file, src_time) FROM newest n ANTI JOIN known USING (date, track_id)"""
 
 STREAM_DEDUP_DELIVERIES = "SELECT DISTINCT * FROM chart_entries"
 

@@ -159,7 +159,8 @@ def resolve_current(versions: DataFrame, keys: Sequence[str],
 
     Merge semantics: every stored row matched by an update becomes that update, so a
     key that the initial batch held ``n`` times is held ``n`` times by every later
-    version as well.  Tables with a step column order versions by (batch, step).  A key occurs at most once per later batch, so each window
+    version as well.  Tables with a step column order versions by (step, batch), so a
+    step that arrives late does not replace a newer one.  A key occurs at most once per later batch, so each window
     partition holds at most one row per batch plus the initial repeats.
 
     With ``order``, the row that is greatest under ``order`` wins instead (then the
@@ -172,7 +173,7 @@ def resolve_current(versions: DataFrame, keys: Sequence[str],
     if order is None:
         by_key = Window.partitionBy(*keys)
         batch, base = F.col(BATCH_COL), F.col(BASE_COL)
-        version = F.struct(batch, F.col(STEP_COL)) if STEP_COL in versions.columns else F.struct(batch)
+        version = F.struct(F.col(STEP_COL), batch) if STEP_COL in versions.columns else F.struct(batch)
         marked = (versions.where(~has_null).withColumn("_v", version)
                   .withColumn("_newest", F.max("_v").over(by_key))
                   .withColumn("_copies", F.count(F.when(base, 1)).over(by_key)))
