@@ -115,22 +115,25 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
     split = F.get(F.transform(F.array(F.transform(F.split("text", "\n"), F.trim)), marked), 0)
     read = (docs.where("text is not null")
             .select(key.alias("row_key"), F.col("doc_id").isNull().alias("late"), F.col("doc_id").alias("id"), split.alias("m"))
-            .select("row_key", "late", "id", "m.*").checkpoint())
-    places = read.select("row_key", "late", "id", "words", "lines", F.posexplode("lines").alias("place", "line"))
-    places = places.select("row_key", "late", "id", "place", F.get("words", "place").alias("n"), F.explode(F.array(
-        F.col("line"), F.xxhash64("line", F.get("lines", F.col("place") + 1)))).alias("hash"))
+            .select("row_key", "late", "id", "m.*").dropDuplicates(["row_key"]).checkpoint())
+    # Each line is found by itself and together with the line after it.
+    hashes = F.flatten(F.transform("lines", lambda line, i: F.transform(
+        F.array(line, F.xxhash64(line, F.get("lines", i + 1))),
+        lambda h: F.struct(h.alias("hash"), i.alias("place"), F.get("words", i).alias("n")))))
+    places = read.select("row_key", "late", "id", F.explode(hashes).alias("h")).select("row_key", "late", "id", "h.*")
+    # Written out, so that the join below meets two plain shuffles, which Spark can split where a line is very common.
     first = (places.groupBy("hash").agg(F.min(F.struct("late", "id", "row_key")).alias("first"),
                                         F.min("row_key").alias("lo"), F.max("row_key").alias("hi"))
-             .where("lo != hi").select("hash", F.col("first.row_key").alias("owner")))
+             .where("lo != hi").select("hash", F.col("first.row_key").alias("owner")).checkpoint())
     # Runs of neighbouring lines that other documents have too, if long enough to be a block.
-    shared = (places.join(first, "hash").groupBy("row_key", "place")
+    shared = (places.select("row_key", "place", "n", "hash").join(first, "hash").groupBy("row_key", "place")
               .agg(F.first("n").alias("n"), F.collect_set("owner").alias("owners")))
     by_place = Window.partitionBy("row_key").orderBy("place")
     runs = shared.withColumn("run", F.col("place") - F.row_number().over(by_place))
     runs = runs.withColumn("total", F.sum("n").over(Window.partitionBy("row_key", "run"))).where(F.col("total") >= min_words)
-    pairs = runs.select("row_key", F.explode("owners").alias("owner")).where("row_key != owner").distinct()
+    pairs = runs.select("row_key", F.explode("owners").alias("owner")).where("row_key != owner").distinct().checkpoint()
 
-    lines = read.select("row_key", "lines", "words", "numbers").dropDuplicates(["row_key"])
+    lines = read.select("row_key", "lines", "words", "numbers")
     both = (pairs.join(lines.select("row_key", F.col("lines").alias("later"), "words", "numbers"), "row_key")
             .join(lines.select(F.col("row_key").alias("owner"), F.col("lines").alias("earlier")), "owner"))
     drops = (both.select("row_key", "earlier", "later", "words", "numbers").mapInArrow(_cuts(min_words), "row_key long, drop array<int>")
