@@ -39,16 +39,17 @@ from chartlake.session import checkpoint_root
 BLOCK_ENTRIES = 500_000
 #: Columns of up to this many rows are paired at once.
 SMALL_COLUMN = 24
-#: N-grams sorted last because they are frequent: a bound on what is broadcast (2 MB).
-FREQUENT = 1 << 17
-#: Rows on each side of a block when a gathering of large columns is multiplied.
-GATHERED = 400
+#: Counters for the frequency of n-grams, shared by hash: a bound on what is broadcast (4 MB).
+COUNTERS = 1 << 21
+_PIECES = 64
+#: Rows, and n-grams of them, on each side of a block when a gathering of large columns is multiplied.
+GATHERED = 800
+GATHERED_GRAMS = 1_000_000
 #: So many row keys are sent to every task (8 MB); more are joined by shuffling the texts.
 BROADCAST_KEYS = 1_000_000
 _SLICE = 4096
-_COUNT_ENTRIES = 4 << 20
 
-_DESCRIBED = "row_key long, doc_id long, n long, class long, gram long, seen long"
+_DESCRIBED = "row_key long, doc_id long, n long, class long, piece int, counts binary"
 
 
 def _sets(batches, width: int):
@@ -64,55 +65,56 @@ def _sets(batches, width: int):
 
 
 def _describe(width: int):
-    """Class and set size of every row, and the n-grams that repeat within a task's texts."""
+    """Class and set size of every row, and the task's counts of n-grams in pieces."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        seen_classes: set[int] = set()
-
-        def repeated():
-            grams, counts = np.unique(np.concatenate(held), return_counts=True)
-            grams, counts = grams[counts > 1], counts[counts > 1]
-            none = pa.nulls(len(grams), pa.int64())
-            held.clear()
-            seen_classes.clear()
-            return pa.RecordBatch.from_arrays(
-                [none, none, none, none, pa.array(grams.view(np.int64)), pa.array(counts)], names=names)
-
-        names = ["row_key", "doc_id", "n", "class", "gram", "seen"]
+        counts = np.zeros(COUNTERS, np.uint32)
+        names = ["row_key", "doc_id", "n", "class", "piece", "counts"]
         for batch, at, grams, sizes, classes in _sets(batches, width):
-            for c, g in zip(classes.tolist(), grams, strict=True):
-                if c not in seen_classes:
-                    seen_classes.add(c)
-                    held.append(g)
-            none = pa.nulls(len(grams), pa.int64())
+            counts += np.bincount((np.concatenate(grams) % np.uint64(COUNTERS)).view(np.int64), minlength=COUNTERS).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_key").slice(at, len(grams)), batch.column("doc_id").slice(at, len(grams)),
-                 pa.array(sizes), pa.array(classes), none, none], names=names)
-            if sum(map(len, held)) > _COUNT_ENTRIES:
-                yield repeated()
-        if held:
-            yield repeated()
+                 pa.array(sizes), pa.array(classes), pa.nulls(len(grams), pa.int32()), pa.nulls(len(grams), pa.binary())], names=names)
+        if counts.any():
+            none = pa.nulls(_PIECES, pa.int64())
+            packed = [pa.compress(piece.tobytes(), "zstd", asbytes=True) for piece in np.split(counts, _PIECES)]
+            yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(range(_PIECES), pa.int32()), pa.array(packed, pa.binary())],
+                                             names=names)
     return run
 
 
-def _prefixes(width: int, percent: int, blocks: int, frequent):
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of all tasks' counts, for each piece."""
+    total: dict[int, np.ndarray] = {}
+    size = COUNTERS // _PIECES
+    for batch in batches:
+        for piece, packed in zip(batch.column("piece").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+            counts = np.frombuffer(pa.decompress(packed, size * 4, "zstd", asbytes=True), np.uint32)
+            total[piece] = total.get(piece, np.zeros(size, np.int64)) + counts
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())],
+                                     names=["piece", "counts"])
+
+
+def _levels(described: DataFrame) -> np.ndarray:
+    """How frequent the n-grams of each counter are, as steps of a 64th of the mean."""
+    pieces = (described.where("piece is not null").select("piece", "counts").repartition(_PIECES, "piece")
+              .mapInArrow(_add_counts, "piece int, counts binary").collect())
+    counts = np.zeros((_PIECES, COUNTERS // _PIECES))
+    for row in pieces:
+        counts[row["piece"]] = np.frombuffer(row["counts"], np.int64)
+    return np.minimum(counts.ravel() * 64 / max(counts.mean(), 1), 65535).astype(np.uint16)
+
+
+def _prefixes(width: int, percent: int, blocks: int, levels):
     """The first n-grams of every class in the global order, dealt to blocks by hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, rank = frequent.value
+        level = levels.value
         for _, _, grams, sizes, classes in _sets(batches, width):
             _, own = np.unique(classes, return_index=True)
             parts, of = [], []
             for i in own[sizes[own] > 0].tolist():
                 g = grams[i]
                 need = _dealt(len(g), percent)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, g), len(known) - 1)
-                    often = known[at] == g
-                    rare = g[~often]
-                    if len(rare) < need:
-                        late = g[often][np.argsort(rank[at[often]], kind="stable")]
-                        rare = np.concatenate([rare, late[:need - len(rare)]])
-                    g = rare
+                g = g[np.argsort(level[g % np.uint64(COUNTERS)], kind="stable")]
                 parts.append(g[:need])
                 of.append(np.full(need, i))
             if not parts:
@@ -261,15 +263,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     described = texts.mapInArrow(_describe(width), _DESCRIBED).checkpoint()
     rows = described.where("class is not null").select("row_key", "doc_id", "n", "class")
 
-    often = (described.where("gram is not null").groupBy("gram").agg(F.sum("seen").alias("seen"))
-             .where(F.col("seen") >= SMALL_COLUMN // 2).orderBy(F.desc("seen"), "gram").limit(FREQUENT)).collect()
-    known = np.array([r.gram for r in often], np.int64).view(np.uint64)
-    order = np.argsort(known)
-    frequent = spark.sparkContext.broadcast((known[order], (len(known) - np.arange(len(known)))[order]))
+    levels = spark.sparkContext.broadcast(_levels(described))
 
     entries = (rows.agg(F.sum("n")).first()[0] or 0) * (100 - percent) // 100
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), entries // BLOCK_ENTRIES + 1)
-    found = (texts.select("text").mapInArrow(_prefixes(width, percent, blocks, frequent),
+    found = (texts.select("text").mapInArrow(_prefixes(width, percent, blocks, levels),
                                              "block long, grams binary, classes binary, sizes binary")
              .groupBy("block").applyInArrow(_product(percent), "a long, b long, gram long, n long, m long, hits long")
              .checkpoint())
@@ -304,18 +302,27 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     if not large.isEmpty():
         # Rows that share such columns gather.  Two sizes are close enough only within one of the
         # overlapping ranges, so each range of a gathering is multiplied by itself, block by block.
+        # Most of its rows are one group already ("home"); these are multiplied by the others only.
         reach = F.floor(F.log("n") / math.log(100 / percent + 1e-9)) if percent < 100 else F.col("n")
         members = (connected_components(large.select(F.col("a").alias("node")), large)
                    .select(F.col("node").alias("class"), F.col("component").alias("gathering"))
                    .join(rows.groupBy("class").agg(F.first("n").alias("n")), "class")
                    .join(groups.withColumnRenamed("node", "class"), "class", "left")
-                   .select("class", "gathering", F.coalesce("component", "class").alias("component"),
-                           F.explode(F.array(reach, reach - 1)).alias("range")))
-        sizes = (members.groupBy("gathering", "range")
-                 .agg(F.ceil(F.count(F.lit(1)) / GATHERED).alias("parts"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-                 .where("lo < hi").drop("lo", "hi"))
-        placed = (members.join(sizes, ["gathering", "range"]).withColumn("part", F.pmod(F.xxhash64("class"), F.col("parts")))
-                  .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+                   .select("class", "gathering", "n", F.coalesce("component", "class").alias("component"),
+                           F.explode(F.array(reach, reach - 1)).alias("range")).checkpoint())
+        parts = lambda count, grams: F.ceil(F.greatest(count / GATHERED, grams / GATHERED_GRAMS)).cast("long")
+        sizes = (members.groupBy("gathering", "range", "component").agg(F.count(F.lit(1)).alias("count"), F.sum("n").alias("grams"))
+                 .groupBy("gathering", "range").agg(F.max(F.struct("count", "grams", "component")).alias("home"),
+                                                    F.sum("count").alias("count"), F.sum("grams").alias("grams"))
+                 .where("count > home.count")
+                 .select("gathering", "range", F.col("home.component").alias("home"), parts(F.col("home.count"), F.col("home.grams")).alias("inner"),
+                         parts(F.col("count") - F.col("home.count"), F.col("grams") - F.col("home.grams")).alias("outer")).checkpoint())
+        at_home, spread = F.col("component") == F.col("home"), F.xxhash64("class")
+        first = F.lit(0).cast("long")
+        placed = (members.join(sizes, ["gathering", "range"])
+                  .withColumn("part", F.when(at_home, F.col("outer") + F.pmod(spread, "inner")).otherwise(F.pmod(spread, "outer")))
+                  .withColumn("other", F.explode(F.sequence(first, F.when(at_home, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)))
+                  .where("part != other")
                   .select("class", "gathering", "range", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"))
                   .checkpoint())
         more = (placed.join(whole_sets(placed.select("class").distinct()), "class").groupBy("gathering", "range", "lo", "hi")
