@@ -6,14 +6,15 @@ Windows of template words are hashed and joined with the benchmark's.  The bench
 window at every word, a document only at every ``STEP``-th, which still meets every shared
 run of ``WINDOW + STEP - 1`` words.  Where a matched item has placeholders, its original
 values must map to the document's one to one: the same question with other values does, a
-text that only shares its phrases does not.
+text that only shares its phrases does not.  Each occurrence of an item is judged by itself,
+so a document may ask the same question many times with different values.
 
 Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.session import checkpoint_root
@@ -64,6 +65,19 @@ def _literal_share(words):
     return F.size(F.filter(words, lambda w: w >= "\u0004")) * 2 > F.size(words)
 
 
+def _occurrences(shift, size):
+    """The groups of windows that may be one occurrence of an item of ``size`` words.
+
+    ``shift`` is the distance of a window's places in document and item.  An occurrence has
+    one shift, or close ones where words were added or left out: ranges of half the item's
+    length, which overlap by half and never hold two whole copies.  The last group is the
+    whole document, for items whose parts are far apart.
+    """
+    width = F.greatest(F.lit(2 * STEP), F.floor(size / 2))
+    groups = (shift, F.floor(shift / width), F.floor((shift + F.floor(width / 2)) / width), F.lit(0))
+    return F.array(*(F.struct(F.lit(kind).alias("kind"), n.cast("long").alias("n")) for kind, n in enumerate(groups)))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The pairs of a document and a benchmark item that it holds.
 
@@ -107,20 +121,35 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .agg(F.least(F.lit(1.0), F.count_distinct("item_at") * F.max("step") / F.max("windows")).alias("coverage"))
              .where(F.col("coverage") >= COVERAGE))
 
-    # Items with placeholders: compare the values behind them.
+    # Items with placeholders: compare the values behind them, for each occurrence by itself.
+    pair = ["row_key", "item_id"]
     slotted = items.where(F.exists("item_words", lambda w: w < "\u0004")).select("item_id", "item_words")
-    open_pairs = (hits.join(slotted, "item_id").join(found.select("row_key", "item_id"), ["row_key", "item_id"])
-                  .groupBy("row_key", "item_id").agg(F.first("item_words").alias("item_words"),
-                                                     F.collect_set(F.struct("at", "item_at", "length")).alias("places")).checkpoint())
+    open_pairs = (hits.join(slotted, "item_id").join(found.select(*pair), pair)
+                  .groupBy(*pair).agg(F.first("item_words").alias("item_words"), F.max("step").alias("step"), F.max("windows").alias("windows"),
+                                      F.collect_set(F.struct("at", "item_at", "length")).alias("places")).checkpoint())
     if open_pairs.isEmpty():
         return found
-    values = (texts.join(open_pairs, "row_key").select("row_key", "item_id", "item_words",
-                                                       template_words(F.col("text")).alias("words"), F.explode("places").alias("p"))
-              .select("row_key", "item_id", F.explode(F.arrays_zip(
+    occurrence = F.explode(_occurrences(F.col("shift"), F.col("size"))).alias("occurrence")
+    whole = (open_pairs.select(*pair, "step", "windows", F.size("item_words").alias("size"), F.explode("places").alias("p"))
+             .select(*pair, "step", "windows", "size", "p.item_at", (F.col("p.at") - F.col("p.item_at")).alias("shift"))
+             .select(*pair, "step", "windows", "item_at", occurrence).groupBy(*pair, "occurrence")
+             .agg((F.count_distinct("item_at") * F.max("step") / F.max("windows")).alias("coverage"))
+             .where(F.col("coverage") >= COVERAGE).select(*pair, "occurrence").checkpoint())
+    values = (texts.join(open_pairs, "row_key").select(*pair, "item_words", template_words(F.col("text")).alias("words"), F.explode("places").alias("p"))
+              .select(*pair, F.size("item_words").alias("size"), "p.at", "p.item_at", F.posexplode(F.arrays_zip(
                   F.slice("item_words", F.col("p.item_at") + 1, F.col("p.length")).alias("old"),
-                  F.slice("words", F.col("p.at") + 1, F.col("p.length")).alias("new"))).alias("v"))
-              .where("v.old < '\u0004'").select("row_key", "item_id", "v.old", "v.new").distinct())
-    clash = (values.groupBy("row_key", "item_id", "old").count().where("count > 1").select("row_key", "item_id")
-             .unionByName(values.groupBy("row_key", "item_id", "new").count().where("count > 1").select("row_key", "item_id"))
-             .distinct())
-    return found.join(clash, ["row_key", "item_id"], "left_anti").select(*found.columns)
+                  F.slice("words", F.col("p.at") + 1, F.col("p.length")).alias("new"))).alias("k", "v"))
+              .where("v.old < '\u0004'")
+              .select(*pair, "size", (F.col("at") - F.col("item_at")).alias("shift"), (F.col("item_at") + F.col("k")).alias("place"), "v.old", "v.new")
+              .distinct())
+    # A phrase that an item repeats matches at each of its places; the shift with most values tells the right one.
+    best = lambda place: F.max("support").over(Window.partitionBy(*pair, "occurrence", place))
+    values = (values.withColumn("support", F.count(F.lit(1)).over(Window.partitionBy(*pair, "shift")))
+              .select(*pair, "support", "place", (F.col("place") + F.col("shift")).alias("at"), "old", "new", occurrence)
+              .join(whole, [*pair, "occurrence"])
+              .withColumn("best", F.greatest(best("place"), best("at"))).where(F.col("support") == F.col("best"))
+              .select(*pair, "occurrence", "old", "new").distinct().checkpoint())
+    clash = (values.groupBy(*pair, "occurrence", "old").count().where("count > 1").select(*pair, "occurrence")
+             .unionByName(values.groupBy(*pair, "occurrence", "new").count().where("count > 1").select(*pair, "occurrence")))
+    held = whole.join(clash, [*pair, "occurrence"], "left_anti").select(*pair)
+    return found.join(open_pairs.select(*pair).join(held, pair, "left_anti"), pair, "left_anti").select(*found.columns)

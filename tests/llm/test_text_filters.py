@@ -26,6 +26,20 @@ def test_reparameterised_questions_are_found(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2)}
 
 
+def test_each_occurrence_of_a_question_is_judged_by_itself(spark, docs):
+    # Made-up questions.
+    apples = "If {0} has {1} apples and gives {2} {3} apples how many of the {1} apples does {0} still have today"
+    baskets = ("put {} red apples into the big basket near the door and then put {} red apples into the big basket near the "
+               "{}window before you count all of them")
+    benchmark = spark.createDataFrame([(1, apples.format("Tom", 12, "Mary", 5)), (2, baskets.format(3, 8, ""))], "item_id long, text string")
+    found = decontaminate.contaminated(docs([
+        (1, apples.format("Ann", 30, "Bob", 7) + ". " + apples.format("Eve", 41, "Jim", 9)),
+        (2, apples.format("Tom", 12, "Mary", 5) + ". Later on they say that he has 77 apples and gives Mary 6 apples how many of the 3"),
+        (3, baskets.format(3, 8, "")), (4, baskets.format(4, 9, "old ")),
+        (5, apples.format("Ann", 30, "Bob", 7).replace("of the 30", "of the 31"))]), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 1), (3, 2), (4, 2)}
+
+
 def test_license_notices(docs):
     found = licenses.find_licenses(docs([
         (1, "x y All rights reserved."), (2, "licensed under the apache license version 2.0 and more words"),
