@@ -2,7 +2,9 @@
 
 Texts are reduced to *templates*: lower-case words without punctuation, where numbers,
 capitalised names inside a sentence and units after a number are typed placeholders.
-Windows of template words are hashed and joined with the benchmark's.  The benchmark has a
+Windows of template words are hashed and joined with the benchmark's.  Windows also match by
+their original words, so verbatim copies are found whatever they consist of; those of which
+half or more are placeholders match in no other way.  The benchmark has a
 window at every word, a document only at every ``STEP``-th, which still meets every shared
 run of ``WINDOW + STEP - 1`` words.  Where a matched item has placeholders, its original
 values must map to the document's one to one: the same question with other values does, a
@@ -46,19 +48,29 @@ def _bound(value, function):
 
 
 def _word_hashes(words):
-    return F.transform(words, lambda w: F.when(w < "\u0004", F.ascii(w).cast("long")).otherwise(F.xxhash64(w)))
+    """For each word, the hash of its value and that of its template word."""
+    value = lambda w: F.when(w < "\u0004", F.substring(w, 2, 1 << 30)).otherwise(w)
+    kind = lambda w: F.when(w < "\u0004", F.ascii(w).cast("long")).otherwise(F.xxhash64(w))
+    return _bound(words, lambda ws: F.struct(F.transform(ws, lambda w: F.xxhash64(value(w))).alias("values"),
+                                             F.transform(ws, kind).alias("template")))
 
 
 def _windows(hashes, length: int, step: int):
-    """Position and hash of every ``step``-th window over bound word hashes."""
-    count = F.floor((F.size(hashes) - length) / step).cast("int")
+    """Position and both hashes of every ``step``-th window over bound word hashes."""
+    count = F.floor((F.size(hashes["values"]) - length) / step).cast("int")
     starts = F.when(count >= 0, F.sequence(F.lit(0), count)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct((i * step).alias("at"), F.xxhash64(F.slice(hashes, i * step + 1, length)).alias("hash")))
+    window = lambda i, kind: F.xxhash64(F.slice(hashes[kind], i * step + 1, length)).alias(kind)
+    return F.transform(starts, lambda i: F.struct((i * step).alias("at"), window(i, "values"), window(i, "template")))
 
 
 def _document_windows(words, length: int, step: int):
     return F.transform(_windows(words, length, step), lambda w: F.struct(
-        F.lit(length).alias("length"), F.lit(step).alias("step"), w["at"].alias("at"), w["hash"].alias("hash")))
+        F.lit(length).alias("length"), F.lit(step).alias("step"), w["at"].alias("at"), w["values"].alias("values"), w["template"].alias("template")))
+
+
+def _hashes(values, template, templated=True):
+    """A row for each hash of a window; without placeholders the two are equal."""
+    return F.explode(F.when((values != template) & templated, F.array(values, template)).otherwise(F.array(values))).alias("hash")
 
 
 def _literal_share(words):
@@ -104,9 +116,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     for length, _, chosen in plans:
         part = (items.where(chosen).select("item_id", "size", "item_words", exploded_windows(length).alias("w"))
-                .where(_literal_share(F.slice("item_words", F.col("w.at") + 1, length)))
-                .select("item_id", F.lit(length).alias("length"), F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"),
-                        (F.col("size") - length + 1).alias("windows")))
+                .select("item_id", F.lit(length).alias("length"), F.col("w.at").alias("item_at"), F.col("w.values").alias("values"),
+                        (F.col("size") - length + 1).alias("windows"),
+                        _hashes(F.col("w.values"), F.col("w.template"), _literal_share(F.slice("item_words", F.col("w.at") + 1, length))))
+                .withColumn("verbatim", F.col("hash") == F.col("values")).drop("values"))
         wanted = part if wanted is None else wanted.unionByName(part)
     wanted = wanted.checkpoint()
     small = wanted.count() <= BROADCAST_ROWS
@@ -114,17 +127,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     every = _bound(_word_hashes(template_words(F.col("text"))), lambda hashes: F.concat(
         *(_document_windows(hashes, length, step) for length, step, _ in plans)))
     hits = (texts.select("doc_id", "row_key", F.explode(every).alias("w"))
-            .select("doc_id", "row_key", "w.length", "w.step", "w.at", "w.hash")
+            .select("doc_id", "row_key", "w.length", "w.step", "w.at", _hashes(F.col("w.values"), F.col("w.template")))
             .join(F.broadcast(wanted) if small else wanted, ["hash", "length"])
-            .select("doc_id", "row_key", "item_id", "length", "step", "windows", "at", "item_at").checkpoint())
-    found = (hits.groupBy("doc_id", "row_key", "item_id")
-             .agg(F.least(F.lit(1.0), F.count_distinct("item_at") * F.max("step") / F.max("windows")).alias("coverage"))
-             .where(F.col("coverage") >= COVERAGE))
-
-    # Items with placeholders: compare the values behind them, for each occurrence by itself.
+            .select("doc_id", "row_key", "item_id", "length", "step", "windows", "at", "item_at", "verbatim").checkpoint())
+    share = lambda place: F.least(F.lit(1.0), F.count_distinct(place) * F.max("step") / F.max("windows"))
+    covered = (hits.groupBy("doc_id", "row_key", "item_id")
+               .agg(share(F.col("item_at")).alias("coverage"), share(F.when(F.col("verbatim"), F.col("item_at"))).alias("verbatim"))
+               .where(F.col("coverage") >= COVERAGE))
+    found = covered.drop("verbatim")
+
+    # Items with placeholders that are not held word for word: compare the values behind them, for each occurrence by itself.
     pair = ["row_key", "item_id"]
     slotted = items.where(F.exists("item_words", lambda w: w < "\u0004")).select("item_id", "item_words")
-    open_pairs = (hits.join(slotted, "item_id").join(found.select(*pair), pair)
+    open_pairs = (hits.join(slotted, "item_id").join(covered.where(F.col("verbatim") < COVERAGE).select(*pair), pair)
                   .groupBy(*pair).agg(F.first("item_words").alias("item_words"), F.max("step").alias("step"), F.max("windows").alias("windows"),
                                       F.collect_set(F.struct("at", "item_at", "length")).alias("places")).checkpoint())
     if open_pairs.isEmpty():

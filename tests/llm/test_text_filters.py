@@ -40,6 +40,18 @@ def test_each_occurrence_of_a_question_is_judged_by_itself(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 1), (3, 2), (4, 2)}
 
 
+def test_items_of_placeholders_are_found_verbatim(spark, docs):
+    # Made-up questions.
+    names = "the guests were Anna Berg, Carl Dahl, Eva Falk, Gustav Holm, Ida Jansson, Karl Lund, Maria Nilsson, Olof Palm"
+    benchmark = spark.createDataFrame([(1, "What is 12 + 34 + 56?"), (2, names), (3, "Add 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15")],
+                                      "item_id long, text string")
+    found = decontaminate.contaminated(docs([
+        (1, "They ask What is 12 + 34 + 56? Then they go on"), (2, "What is 12 + 34 + 57?"), (3, f"It is said that {names}."),
+        (4, "the guests were Bo Ek, Per Ros, Siv Al, Ulf Ny, Tor Sten, Ylva Berg, Nils Dal, Rut Lind"),
+        (5, "So. Add 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 again")]), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2), (5, 3)}
+
+
 def test_license_notices(docs):
     found = licenses.find_licenses(docs([
         (1, "x y All rights reserved."), (2, "licensed under the apache license version 2.0 and more words"),
