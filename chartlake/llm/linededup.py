@@ -4,7 +4,9 @@ Documents that overlap are found through the hashes of their lines and of adjace
 pairs.  A hash leads to the first document that has it and to no other, so a line shared by
 a million documents gives a million pairs, not their square.  Each pair is aligned with a
 patience diff (lines that occur once in both documents are anchors), and aligned blocks of
-enough words are deleted from the later document.  The first document with a line keeps it.
+enough words are deleted from the later document.  What the alignment leaves is searched for
+blocks that either document repeats or has in another order; they are deleted as well.  The
+first document with a line keeps it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -64,7 +67,61 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def shared_runs(earlier: list, later: list) -> list[int]:
+    """For each line of ``later``, how many lines up to it stand together in ``earlier`` too.
+
+    A suffix automaton of ``earlier`` reads ``later``, so the time is linear in both.
+    """
+    following: list[dict] = [{}]
+    link, length, last = [-1], [0], 0
+    for line in earlier:
+        new, state = len(following), last
+        following.append({})
+        link.append(0)
+        length.append(length[last] + 1)
+        while state >= 0 and line not in following[state]:
+            following[state][line] = new
+            state = link[state]
+        if state >= 0:
+            old = following[state][line]
+            if length[old] != length[state] + 1:
+                copy = len(following)
+                following.append(dict(following[old]))
+                link.append(link[old])
+                length.append(length[state] + 1)
+                while state >= 0 and following[state].get(line) == old:
+                    following[state][line] = copy
+                    state = link[state]
+                link[old] = old = copy
+            link[new] = old
+        last = new
+    out, state, run = [], 0, 0
+    for line in later:
+        while state and line not in following[state]:
+            state = link[state]
+            run = length[state]
+        if line in following[state]:
+            state, run = following[state][line], run + 1
+        out.append(run)
+    return out
+
+
 def common_blocks(earlier: list, later: list, words: list[int], min_words: int) -> list[int]:
+    """Positions in ``later`` of all blocks of at least ``min_words`` words that ``earlier`` has."""
+    out = aligned_blocks(earlier, later, words, min_words)
+    if len(out) == len(later):
+        return out
+    total = [0, *accumulate(words)]
+    out, start = [], len(later)
+    for end, run in reversed(list(enumerate(shared_runs(earlier, later), 1))):
+        if total[end] - total[end - run] >= min_words:
+            start = min(start, end - run)
+        if start < end:
+            out.append(end - 1)
+    return out[::-1]
+
+
+def aligned_blocks(earlier: list, later: list, words: list[int], min_words: int) -> list[int]:
     """Positions in ``later`` of aligned blocks of at least ``min_words`` words."""
     out: list[int] = []
     block: list[int] = []

@@ -1,3 +1,5 @@
+import random
+
 from chartlake.llm import decontaminate, licenses, linededup
 
 
@@ -15,6 +17,23 @@ def test_later_document_loses_the_shared_passage(docs):
                      4: ("short\nown", 0, 0)}
 
 
+def test_repeated_and_reordered_passages_are_deleted(docs):
+    a, b = (" ".join([w] * 20) + "\n" + " ".join([w + "s"] * 20) for w in ("first", "second"))
+    rows = linededup.drop_repeated_passages(docs([
+        (1, f"one\n{a}\ntwo\n{a}\nthree\n{b}"), (2, f"four\n{a}\nfive"), (3, f"six\n{b}\nseven\n{a}\neight\n{b}\nnine")])).collect()
+    assert {r.doc_id: r.text for r in rows} == {1: f"one\n{a}\ntwo\n{a}\nthree\n{b}", 2: "four\nfive", 3: "six\nseven\neight\nnine"}
+
+
+def test_all_common_blocks_are_found():
+    draw = random.Random(5)
+    for _ in range(300):
+        a, b = (draw.choices("abcd", k=draw.randint(0, 14)) for _ in range(2))
+        words = [ord(line) - 96 for line in b]
+        blocks = {k for i in range(len(b)) for j in range(i + 1, len(b) + 1) if sum(words[i:j]) >= 7
+                  and any(a[s:s + j - i] == b[i:j] for s in range(len(a))) for k in range(i, j)}
+        assert linededup.common_blocks(a, b, words, 7) == sorted(blocks)
+
+
 def test_reparameterised_questions_are_found(spark, docs):
     # Made-up questions.
     benchmark = spark.createDataFrame([
