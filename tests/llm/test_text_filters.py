@@ -78,6 +78,30 @@ def test_license_notices(docs):
     assert {(r.doc_id, r.license, r.first_word) for r in found} == {(1, "All-Rights-Reserved", 2), (2, "Apache-2.0", 0)}
 
 
+def test_licenses_of_one_family_are_told_apart(docs):
+    gnu = ("x This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
+           "Software Foundation; either version {} of the License, or (at your option) any later version. y")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:\n* Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+           "following disclaimer.\n* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+           "the following disclaimer in the documentation and/or other materials provided with the distribution.\n")
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES"
+    third = ("* Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from "
+             "this software without specific prior written permission.\n")
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = {
+        "GPL-2.0": gnu.format("program", "General Public License", "2"), "GPL-3.0": gnu.format("program", "General Public License", "3"),
+        "AGPL-3.0": gnu.format("program", "Affero General Public License", "3"),
+        "LGPL-2.1": gnu.format("library", "Lesser General Public License", "2.1"),
+        "LGPL-3.0": gnu.format("program", "Lesser General Public License", "3"),
+        "BSD-2-Clause": bsd + end, "BSD-3-Clause": bsd + third + end, "0BSD": isc + ".",
+        "ISC": isc + ", provided that the above copyright notice and this permission notice appear in all copies.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "BSL-1.0": "Distributed under the Boost Software License, Version 1.0. (See accompanying file)"}
+    found = licenses.find_licenses(docs(list(enumerate(texts.values())))).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+
+
 def test_odd_rows(spark, docs, odd):
     none = docs([])
     benchmark = spark.createDataFrame([(1, None)], "item_id long, text string")
