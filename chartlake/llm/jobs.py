@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import bpe, decontaminate, licenses, linededup, ngram_join, quality, shards, toxicity
+from chartlake.llm import bpe, decontaminate, licenses, linededup, ngram_join, packing, quality, search, shards, toxicity
 from chartlake.session import scratch_dir
 
 #: Texts of this probability of good quality or more count as good.
@@ -79,3 +79,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                                    table(spark, data_dir, "labels").where(~held_out()))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def item_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    return search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens, an end token after each, packed into sequences of 2048."""
+    pieces = packing.cut(bpe.encode(table(spark, data_dir, "documents")))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
