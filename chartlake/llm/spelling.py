@@ -23,7 +23,7 @@ from chartlake.llm.textblocks import mix
 from chartlake.session import checkpoint_root
 
 #: Groups of letters.  More groups make more signatures that fewer words share.
-GROUPS = 4
+GROUPS = 3
 #: Letters from frequent to rare, dealt to the groups in turn; others go by their code.
 _FREQUENT = "etaoinshrdlcumwfgypbvkxjqz"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
