@@ -219,7 +219,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
                      pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(tb.lean(run), f"doc_id {kind}, n_tokens long, ids binary")
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
@@ -240,4 +240,4 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
                                                  names=[*part.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{fields}, decoded string")
+    return encoded.mapInArrow(tb.lean(run), f"{fields}, decoded string")

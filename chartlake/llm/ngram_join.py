@@ -260,16 +260,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     spark = docs.sparkSession
     checkpoint_root(spark)
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = texts.mapInArrow(_describe(width), _DESCRIBED).checkpoint()
+    described = texts.mapInArrow(tb.lean(_describe(width)), _DESCRIBED).checkpoint()
     rows = described.where("class is not null").select("row_key", "doc_id", "n", "class")
 
     levels = spark.sparkContext.broadcast(_levels(described))
 
     entries = (rows.agg(F.sum("n")).first()[0] or 0) * (100 - percent) // 100
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), entries // BLOCK_ENTRIES + 1)
-    found = (texts.select("text").mapInArrow(_prefixes(width, percent, blocks, levels),
+    found = (texts.select("text").mapInArrow(tb.lean(_prefixes(width, percent, blocks, levels)),
                                              "block long, grams binary, classes binary, sizes binary")
-             .groupBy("block").applyInArrow(_product(percent), "a long, b long, gram long, n long, m long, hits long")
+             .groupBy("block").applyInArrow(tb.lean_group(_product(percent)), "a long, b long, gram long, n long, m long, hits long")
              .checkpoint())
 
     def whole_sets(wanted: DataFrame) -> DataFrame:
@@ -278,7 +278,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
         if chosen.count() <= BROADCAST_KEYS:
             chosen = F.broadcast(chosen)
         return (texts.select("row_key", "text").join(chosen, "row_key").select("text")
-                .mapInArrow(_whole_sets(width), "class long, grams binary"))
+                .mapInArrow(tb.lean(_whole_sets(width)), "class long, grams binary"))
 
     # What was not dealt of either set can still overlap.
     rest = F.greatest(*(F.col(c) - (F.col(c) - F.ceil(F.col(c) * percent / 100) + 1) for c in ("n", "m")))
@@ -289,7 +289,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
     sets = whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()).checkpoint()
     links = (pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("grams_a")), "a")
              .join(sets.select(F.col("class").alias("b"), F.col("grams").alias("grams_b")), "b")
-             .mapInArrow(_overlaps(percent), "a long, b long").checkpoint())
+             .mapInArrow(tb.lean(_overlaps(percent)), "a long, b long").checkpoint())
     ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("node"))
     groups = connected_components(ends(links), links).checkpoint()
 
@@ -326,7 +326,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
                   .select("class", "gathering", "range", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"))
                   .checkpoint())
         more = (placed.join(whole_sets(placed.select("class").distinct()), "class").groupBy("gathering", "range", "lo", "hi")
-                .applyInArrow(_dense_product(percent), "a long, b long").checkpoint())
+                .applyInArrow(tb.lean_group(_dense_product(percent)), "a long, b long").checkpoint())
         links = links.unionByName(more)
         groups = connected_components(ends(links), links).checkpoint()
 

@@ -122,7 +122,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     kind = docs.schema["doc_id"].dataType.simpleString()
     measured = (docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-                .mapInArrow(_measure, f"doc_id {kind}, row_key long, x array<double>").checkpoint())
+                .mapInArrow(tb.lean(_measure), f"doc_id {kind}, row_key long, x array<double>").checkpoint())
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("y"))
     rows = (measured.join(known, "doc_id").orderBy(F.xxhash64("row_key")).limit(TRAINING_ROWS)
             .select("x", "y").toPandas())

@@ -7,7 +7,8 @@ task and run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,35 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
+def _release() -> None:
+    """Hand memory that is free but kept, by Arrow and by the C library, back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def lean(run: Callable) -> Callable:
+    """``run`` over the batches of a task, after which the worker keeps no free memory.
+
+    Spark keeps its Python workers for later tasks, also of stages that need none, so what
+    they hold is missing there.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        _release()
+    return task
+
+
+def lean_group(run: Callable) -> Callable:
+    """The same for ``run`` over one group."""
+    def task(group: pa.Table) -> pa.Table:
+        out = run(group)
+        _release()
+        return out
+    return task
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers that spreads every bit over the others."""
     x = x ^ (x >> np.uint64(30))
