@@ -48,3 +48,9 @@ def remove(spark: SparkSession, path: str) -> None:
 def qualified(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     return fs.makeQualified(p).toString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files below a folder."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
