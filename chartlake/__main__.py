@@ -5,8 +5,10 @@
     python -m chartlake gold --input SILVER --chart-data-output P --artist-data-output P
                                    --song-data-output P --relationship-data-output P [--checkpoint DIR]
     python -m chartlake pipeline --input LANDING --root LAKE [--seed STORE_DIR]
+    python -m chartlake history --input EXPORT_CSV --output BRONZE
 
-Each layer drains the input that is available and stops.  Bad arguments exit with
+``--key`` (bronze, pipeline) and ``--cluster-by`` (all layers) take column names separated by
+commas and apply to tables that do not exist yet.  Each layer drains the input that is available and stops.  Bad arguments exit with
 status 2; a failed layer exits with an error.
 """
 
@@ -40,11 +42,20 @@ def parse(argv: list[str]) -> argparse.Namespace:
     a.add_argument("--input", required=True)
     a.add_argument("--root", required=True)
     a.add_argument("--seed")
+    h = sub.add_parser("history", help="first load of bronze from one large CSV export")
+    h.add_argument("--input", required=True)
+    h.add_argument("--output", required=True)
+    columns = lambda text: tuple(text.split(","))
+    for layer in (b, a):
+        layer.add_argument("--key", type=columns, help="merge key of the chart tables")
+    for layer in (b, s, g, a):
+        layer.add_argument("--cluster-by", type=columns, default=(), help="columns that new chart tables are clustered by")
     return p.parse_args(argv)
 
 
 def main(argv: list[str] | None = None) -> int:
     args = parse(sys.argv[1:] if argv is None else argv)
+    from chartlake.sources import split_csv
     from chartlake.sources.lake import stored_bronze
     from chartlake.streaming import layers
 
@@ -52,14 +63,17 @@ def main(argv: list[str] | None = None) -> int:
     seed = stored_bronze(spark, args.seed) if getattr(args, "seed", None) else None
     if args.layer == "bronze":
         layers.run_bronze(spark, args.input, args.output, args.checkpoint, seed=seed,
-                          max_files_per_trigger=args.max_files_per_trigger)
+                          max_files_per_trigger=args.max_files_per_trigger or layers.FILES_PER_BATCH,
+                          keys=args.key, cluster_by=args.cluster_by)
     elif args.layer == "silver":
-        layers.run_silver(spark, args.input, args.output, args.checkpoint)
+        layers.run_silver(spark, args.input, args.output, args.checkpoint, cluster_by=args.cluster_by)
     elif args.layer == "gold":
         outputs = {n: getattr(args, f"{n}_data_output") for n in ("chart", "artist", "song", "relationship")}
-        layers.run_gold(spark, args.input, outputs, args.checkpoint)
+        layers.run_gold(spark, args.input, outputs, args.checkpoint, cluster_by=args.cluster_by)
+    elif args.layer == "history":
+        split_csv.load_history(spark, args.input, args.output)
     else:
-        layers.run_pipeline(spark, args.input, args.root, seed=seed)
+        layers.run_pipeline(spark, args.input, args.root, seed=seed, keys=args.key, cluster_by=args.cluster_by)
     return 0
 
 

@@ -13,12 +13,17 @@ newest complete compacted copy and add the later batches, switching in one step
 the copy's ``_SUCCESS`` appears.  Folders whose names start with ``_`` are hidden from
 Spark's file listing, so a stream over the batch folders never sees compacted copies.
 
+A table may be created with its own merge key and with columns to cluster by.  Both are kept
+in ``<table>/_table.json``, so every later batch and compacted copy is written range-partitioned
+and sorted by those columns, whoever writes it.
+
 Limits: one writer per table; a table and the checkpoint of the stream writing it
 belong together.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Sequence
@@ -39,6 +44,7 @@ STEP_COL = "_step"
 # Marks rows of the table's starting content (initial batch or compacted copy), the
 # only place a key may be stored more than once.
 BASE_COL = "_base"
+_SETTINGS = "_table.json"
 _BATCH_DIR = re.compile(r"^batch_id=(-?\d+)$")
 _COMPACT_DIR = re.compile(r"^upto=(-?\d+)$")
 
@@ -74,13 +80,36 @@ def has_data_batches(spark: SparkSession, path: str) -> bool:
     return any(b != SEED_BATCH for b in complete_batches(spark, path))
 
 
-def create_if_absent(spark: SparkSession, path: str, schema: T.StructType,
-                     seed: DataFrame | None = None) -> bool:
+def settings(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """What the table was created with: ``keys`` and ``cluster_by``, each only if it was given."""
+    return json.loads(fs.read_text(spark, os.path.join(path, _SETTINGS)) or "{}")
+
+
+def merge_key(spark: SparkSession, path: str, keys: Sequence[str] | None, otherwise: Sequence[str]) -> list[str]:
+    """The merge key to use for a table: the one it was created with, else ``keys``, else
+    ``otherwise``.  Asking for another key than the table's own is an error."""
+    own = settings(spark, path).get("keys")
+    if own and keys and list(keys) != own:
+        raise ValueError(f"{path} merges on {own}, not on {list(keys)}")
+    return list(own or keys or otherwise)
+
+
+def _write(rows: DataFrame, table: str, target: str) -> None:
+    """Write one folder of a table, clustered if the table is."""
+    by = settings(rows.sparkSession, table).get("cluster_by")
+    if by:
+        rows = rows.repartitionByRange(*by).sortWithinPartitions(*by)
+    rows.write.mode("overwrite").parquet(target)
+
+
+def create_if_absent(spark: SparkSession, path: str, schema: T.StructType, seed: DataFrame | None = None,
+                     keys: Sequence[str] | None = None, cluster_by: Sequence[str] = ()) -> bool:
     """Create the table at ``path`` unless one is there.
 
     Nothing at the path, or an empty folder, gets a new table whose first batch is
     ``seed`` (or no rows).  An existing table is left untouched.  Anything else at
-    the path is refused with :class:`NotATable`.  Returns True if it created the table.
+    the path is refused with :class:`NotATable`.  ``keys`` and ``cluster_by`` stay with the new
+    table (see :func:`settings`).  Returns True if it created the table.
     """
     if is_table(spark, path):
         return False
@@ -92,7 +121,13 @@ def create_if_absent(spark: SparkSession, path: str, schema: T.StructType,
                              for f in schema.fields])
     else:
         rows = spark.createDataFrame([], schema)
-    rows.write.mode("overwrite").parquet(batch_path(path, SEED_BATCH))
+    given = {name: list(columns) for name, columns in (("keys", keys), ("cluster_by", cluster_by)) if columns}
+    unknown = {c for columns in given.values() for c in columns} - set(schema.fieldNames())
+    if unknown:
+        raise ValueError(f"not columns of the table: {sorted(unknown)}")
+    if given:
+        fs.write_text(spark, os.path.join(path, _SETTINGS), json.dumps(given))
+    _write(rows, path, batch_path(path, SEED_BATCH))
     return True
 
 
@@ -114,7 +149,7 @@ def write_batch(batch: DataFrame, path: str, batch_id: int, keys: Sequence[str],
     rows = latest_per_key(batch, keys, order) if order is not None else batch
     if columns is not None:
         rows = rows.select(*columns)
-    rows.write.mode("overwrite").parquet(target)
+    _write(rows, path, target)
     return True
 
 
@@ -198,7 +233,7 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence
     upto = complete_batches(spark, path)[-1]
     target = os.path.join(path, "_compacted", f"upto={upto}")
     if not fs.exists(spark, os.path.join(target, "_SUCCESS")):
-        read_current(spark, path, schema, keys, order).write.mode("overwrite").parquet(target)
+        _write(read_current(spark, path, schema, keys, order), path, target)
     return target
 
 
