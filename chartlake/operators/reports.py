@@ -306,3 +306,25 @@ def song_attribute_history(silver: DataFrame) -> DataFrame:
             .select(name_uuid("track_id").alias("songUUID"), "track_id", "version", "valid_from", "valid_to",
                     F.col("valid_to").isNull().alias("is_current"), "last_seen",
                     *[c for c in SONG_ATTRIBUTES if c != "track_id"]))
+
+
+def missing_editions(rows: DataFrame) -> DataFrame:
+    """Runs of chart editions that a region misses, as date ranges.
+
+    A chart was published on every date on which some region has it.  Counted from a region's
+    first edition, each published date without a row is missed, those after its last one too.
+    Neighbouring missed editions make one run, whatever the days between them.
+    """
+    held = (rows.where(F.col("region").isNotNull() & F.col("date").isNotNull() & F.col("chart").isin("top200", "viral50"))
+            .select("region", "chart", "date").distinct())
+    # One row for each date of a chart, numbered in order.
+    published = (held.select("chart", "date").distinct()
+                 .withColumn("edition", F.row_number().over(Window.partitionBy("chart").orderBy("date"))))
+    last = published.groupBy("chart").agg(F.max("edition").alias("last"))
+    following = F.lead("edition").over(Window.partitionBy("region", "chart").orderBy("edition"))
+    gaps = (held.join(published, ["chart", "date"]).join(last, "chart")
+            .withColumn("next", F.coalesce(following, F.col("last") + 1)).where("next > edition + 1")
+            .select("region", "chart", (F.col("edition") + 1).alias("from"), (F.col("next") - 1).alias("to")))
+    begin, end = (published.select("chart", F.col("edition").alias(n), F.col("date").alias(d)) for n, d in (("from", "first_missing"), ("to", "last_missing")))
+    return (gaps.join(begin, ["chart", "from"]).join(end, ["chart", "to"])
+            .select("region", "chart", "first_missing", "last_missing", (F.col("to") - F.col("from") + 1).cast("long").alias("editions")))

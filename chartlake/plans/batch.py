@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions import artist_list, market_list, name_uuid, narrow_to_int, narrow_to_long
-from chartlake.operators import current, gold, graph, quality, reports
+from chartlake.operators import changes, current, gold, graph, quality, reports
 from chartlake.operators.silver import silver_transform as cleanse
 from chartlake.schemas import BRONZE_SCHEMA, conform
 from chartlake.session import scratch_dir
@@ -250,6 +250,14 @@ region_similarity = _report(reports.region_similarity, ("region", "track_id"))
 artist_monthly_reach = _report(reports.artist_monthly_reach, ("artist", "date", "region"))
 
 
+missing_chart_editions = _report(reports.missing_editions, ("region", "chart", "date"))
+
+
+def chart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivered file changed in the stored bronze table."""
+    return changes.change_feed(stored_bronze(spark, data_dir), delivery_log(spark, data_dir))
+
+
 def song_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity-dated song versions over the current chart state."""
     return reports.song_attribute_history(cleanse(current_rows(spark, data_dir)))

@@ -372,6 +372,21 @@ SELECT artist, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS ent
 FROM credits WHERE date IS NOT NULL GROUP BY ALL"""
 
 
+MISSING_CHART_EDITIONS = CURRENT_ROWS_CTE + """,
+held AS (SELECT DISTINCT region, chart, date FROM current_rows
+         WHERE region IS NOT NULL AND date IS NOT NULL AND chart IN ('top200', 'viral50')),
+published AS (SELECT chart, date, row_number() OVER (PARTITION BY chart ORDER BY date) AS edition
+              FROM (SELECT DISTINCT chart, date FROM held)),
+missed AS (SELECT f.region, p.chart, p.date,
+                  p.edition - row_number() OVER (PARTITION BY f.region, p.chart ORDER BY p.date) AS run
+           FROM published p
+           JOIN (SELECT region, chart, min(date) AS first_date FROM held GROUP BY region, chart) f
+             ON f.chart = p.chart AND p.date > f.first_date
+           WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.region = f.region AND h.chart = p.chart AND h.date = p.date))
+SELECT region, chart, min(date) AS first_missing, max(date) AS last_missing, count(*) AS editions
+FROM missed GROUP BY region, chart, run"""
+
+
 def by_query() -> dict[str, str]:
     """Statements keyed by the job they state."""
     return {
@@ -431,4 +446,5 @@ def by_query() -> dict[str, str]:
         "streaming_region_totals": REGION_TOTALS_OF_LOG,
         "streaming_song_dimension": SONG_DIMENSION_OF_LOG,
         "artist_monthly_reach": ARTIST_MONTHLY_REACH,
+        "missing_chart_editions": MISSING_CHART_EDITIONS,
     }
