@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions import artist_list, market_list, name_uuid, narrow_to_int, narrow_to_long
-from chartlake.operators import changes, current, gold, graph, quality, reports
+from chartlake.operators import changes, current, gold, graph, neighbours, quality, reports
 from chartlake.operators.silver import silver_transform as cleanse
 from chartlake.schemas import BRONZE_SCHEMA, conform
 from chartlake.session import scratch_dir
@@ -253,6 +253,19 @@ artist_monthly_reach = _report(reports.artist_monthly_reach, ("artist", "date",
 missing_chart_editions = _report(reports.missing_editions, ("region", "chart", "date"))
 
 
+SOUND = ("af_danceability", "af_energy", "af_speechiness", "af_acousticness", "af_instrumentalness", "af_liveness", "af_valence")
+
+
+def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten songs that sound most like each song, by seven audio features."""
+    finite = [F.col(c).isNotNull() & (F.abs(c) < float("inf")) for c in SOUND]
+    songs = song_latest_attributes(spark, data_dir)
+    for usable in finite:
+        songs = songs.where(usable)
+    near = neighbours.nearest(songs, "track_id", SOUND, k=10, slack=1.05)
+    return near.select("track_id", "position", F.col("near").alias("similar_track_id"), "distance")
+
+
 def chart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each delivered file changed in the stored bronze table."""
     return changes.change_feed(stored_bronze(spark, data_dir), delivery_log(spark, data_dir))
