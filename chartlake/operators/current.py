@@ -4,24 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from chartlake.operators.latest import latest_per_key
-from chartlake.operators.merge import merge_by_key
+from chartlake.operators.latest import latest_per_key, newest_complete, split_null_keys
+from chartlake.operators.merge import merge_split
 from chartlake.schemas import BRONZE_COLUMNS, CHART_KEY, DELIVERY_COLUMNS
 
 
 ORDER_COLUMNS = ("src_time", "src_file", "id")
 
 
-def delivery_order(columns: Sequence[str] = DELIVERY_COLUMNS) -> list[Column]:
+def delivery_order(columns: Sequence[str] = DELIVERY_COLUMNS) -> list[str]:
     """Order of delivered rows: newer file time, then greater file name, then greater
     row id (as text).  Rows that tie on all three (a line delivered twice in one file,
     possibly with different values) are ordered by their remaining ``columns``, so the
     choice is the same in every run and every replay."""
-    rest = [c for c in columns if c not in ORDER_COLUMNS]
-    return [F.col("src_time"), F.col("src_file"), F.col("id"), F.struct(*rest)]
+    return [*ORDER_COLUMNS, *[c for c in columns if c not in ORDER_COLUMNS]]
 
 
 def newest_deliveries(log: DataFrame) -> DataFrame:
@@ -49,5 +47,6 @@ def apply_deliveries(stored: DataFrame, log: DataFrame, with_action: bool = Fals
     inputs are projected first, so the scans read and the shuffles move only those.
     """
     cols = needed_columns(columns)
-    updates = newest_deliveries(log.select(*cols, "src_file", "src_time")).select(*cols)
-    return merge_by_key(stored.select(*cols), updates, CHART_KEY, with_action=with_action)
+    full, loose = split_null_keys(log.select(*cols, "src_file", "src_time"), CHART_KEY)
+    newest = newest_complete(full, CHART_KEY, delivery_order(full.columns))
+    return merge_split(stored.select(*cols), newest, loose, CHART_KEY, with_action=with_action)

@@ -39,10 +39,16 @@ def merge_by_key(existing: DataFrame, updates: DataFrame, keys: Sequence[str],
     be matched twice.  Output has the columns of ``existing`` in its order, plus
     ``action`` (updated / inserted / kept) when ``with_action`` is set.
     """
+    return merge_split(existing, *split_null_keys(updates, keys), keys, with_action)
+
+
+def merge_split(existing: DataFrame, complete: DataFrame, partial: DataFrame, keys: Sequence[str],
+                with_action: bool = False) -> DataFrame:
+    """:func:`merge_by_key` for updates that come split: those with a complete key, and those
+    with a null in it."""
     cols = existing.columns
-    updates = updates.select(*cols)
     ex_full, ex_null = split_null_keys(existing, keys)
-    up_full, up_null = split_null_keys(updates, keys)
+    up_full, up_null = complete.select(*cols), partial.select(*cols)
     others = [c for c in cols if c not in keys]
 
     e = ex_full.select(*keys, *[F.col(c).alias(f"_e_{c}") for c in others], F.lit(True).alias("_e"))

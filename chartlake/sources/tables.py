@@ -217,7 +217,7 @@ def resolve_current(versions: DataFrame, keys: Sequence[str],
         complete = (newest.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
                     .drop("_v", "_newest", "_copies", "_copy"))
     else:
-        complete = latest_per_key(versions.where(~has_null), keys, [*order, F.col(BATCH_COL)])
+        complete = latest_per_key(versions.where(~has_null), keys, [*order, BATCH_COL])
     return complete.unionByName(versions.where(has_null)).drop(BATCH_COL, BASE_COL)
 
 
