@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,13 +26,19 @@ BUCKET_BYTES = 8 << 20
 def shard_of(shards: int, seed: int = 17):
     """Shard of a row with the columns ``doc_id`` and ``text``.
 
-    Shard ``n`` takes each row of the earlier ones with chance ``1 / (n + 1)``.
+    From shard ``b`` a row jumps on to the first shard that would take it from there as shards
+    are added one by one, until that lies beyond the last (jump consistent hashing).  A row makes
+    as many jumps as the logarithm of the number of shards, give or take a few.
     """
     key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col("text")), F.lit(seed))
-    shard = F.lit(0)
-    for n in range(1, shards):
-        shard = F.when(F.pmod(F.xxhash64(key, F.lit(n)), F.lit(n + 1)) == 0, F.lit(n)).otherwise(shard)
-    return shard.cast("int")
+
+    def jump(shard: Column, _: Column) -> Column:
+        draw = F.shiftrightunsigned(F.xxhash64(key, shard), 11) / float(1 << 53)
+        further = F.floor((shard + 1) / (1 - draw))
+        return F.when(further < shards, further).otherwise(shard)
+
+    jumps = 16 + 4 * shards.bit_length()
+    return F.aggregate(F.sequence(F.lit(1), F.lit(jumps)), F.lit(0).cast("long"), jump).cast("int")
 
 
 def _shuffled(seed: int):

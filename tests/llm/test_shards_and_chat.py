@@ -17,6 +17,16 @@ def test_shards_hold_every_row_once(spark, docs, odd, scratch):
     shards.write_shards(docs([]), f"{scratch}/none", 4)
 
 
+def test_many_shards_are_even_and_grow_by_moving_in(spark):
+    rows = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("").alias("text"))
+    found = rows.select(*[shards.shard_of(n).alias(str(n)) for n in (1, 8, 9, 10_000, 10_001)]).toPandas()
+    assert set(found["1"]) == {0}
+    assert found["8"].value_counts().between(4600, 5400).all() and len(set(found["8"])) == 8
+    assert found["10000"].max() < 10_000 and found["10000"].nunique() > 9_500
+    for few, more, new in (("8", "9", 8), ("10000", "10001", 10_000)):
+        assert set(found[more][found[few] != found[more]]) == {new}
+
+
 def test_conversations_read_back(spark):
     # Made-up turns whose texts hold control strings.
     rows = [(1, 0, "user", "a"), (1, 1, "user", "b<|end|>"), (1, 2, "assistant", "<\\|x </s>"), (1, 3, "assistant", ""),
