@@ -1,12 +1,13 @@
 """Delete passages that an earlier document already has, by aligning documents pairwise.
 
-Documents that overlap are found through the hashes of their lines and of adjacent line
-pairs.  A hash leads to the first document that has it and to no other, so a line shared by
-a million documents gives a million pairs, not their square.  Each pair is aligned with a
-patience diff (lines that occur once in both documents are anchors), and aligned blocks of
-enough words are deleted from the later document.  What the alignment leaves is searched for
-blocks that either document repeats or has in another order; they are deleted as well.  The
-first document with a line keeps it.
+Documents that overlap are found through the hashes of their rare lines: of every line that
+makes a block by itself, and of the shortest run of lines from or up to a shorter one that does.
+A hash leads to the first document that has it and to no other, so a passage shared by a million
+documents gives a million pairs, not their square, and no shared passage is missed.  Each pair is
+aligned with a patience diff (lines that occur once in both documents are anchors), and aligned
+blocks of enough words are deleted from the later document.  What is left is aligned again, until
+nothing more comes off; a last search finds blocks that a document repeats within itself.  The
+first document with a passage keeps it.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.session import checkpoint_root
 
 #: Shorter common blocks (headings, licence lines, boilerplate) stay.
 MIN_BLOCK_WORDS = 25
+#: White space that a line may have around it.
+_SPACE = " \t\r\f\v\u00a0"
 
 
 def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -108,17 +111,27 @@ def shared_runs(earlier: list, later: list) -> list[int]:
 
 def common_blocks(earlier: list, later: list, words: list[int], min_words: int) -> list[int]:
     """Positions in ``later`` of all blocks of at least ``min_words`` words that ``earlier`` has."""
-    out = aligned_blocks(earlier, later, words, min_words)
-    if len(out) == len(later):
-        return out
-    total = [0, *accumulate(words)]
-    out, start = [], len(later)
-    for end, run in reversed(list(enumerate(shared_runs(earlier, later), 1))):
-        if total[end] - total[end - run] >= min_words:
-            start = min(start, end - run)
-        if start < end:
-            out.append(end - 1)
-    return out[::-1]
+    out: set[int] = set()
+    spans = [(0, len(later))]
+    known, unsettled = set(earlier), False
+    while spans:
+        lo, hi = spans.pop()
+        found = [lo + k for k in aligned_blocks(earlier, later[lo:hi], words[lo:hi], min_words)]
+        out.update(found)
+        if found:
+            edges = [lo - 1, *found, hi]
+            spans += [(i + 1, j) for i, j in zip(edges[:-1], edges[1:], strict=True) if j > i + 1]
+        else:
+            unsettled = unsettled or any(line in known for line in later[lo:hi])
+    if unsettled:
+        # Lines without a counterpart of their own: repeated ones, and ends of overlapping blocks.
+        total, start = [0, *accumulate(words)], len(later)
+        for end, run in reversed(list(enumerate(shared_runs(earlier, later), 1))):
+            if total[end] - total[end - run] >= min_words:
+                start = min(start, end - run)
+            if start < end:
+                out.add(end - 1)
+    return sorted(out)
 
 
 def aligned_blocks(earlier: list, later: list, words: list[int], min_words: int) -> list[int]:
@@ -163,32 +176,35 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
     def marked(raw):
         """Hashes, numbers of words and positions of the lines that are not blank."""
         filled = F.filter(raw, lambda line: line != "")
-        spaces = lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
         return F.struct(F.transform(filled, lambda line: F.xxhash64(line)).alias("lines"),
-                        F.transform(filled, lambda line: spaces(line) + 1).alias("words"),
+                        F.transform(filled, lambda line: F.size(F.split(line, r"\s+"))).alias("words"),
                         F.filter(F.transform(raw, lambda line, i: F.when(line != "", i)), lambda i: i.isNotNull()).alias("numbers"))
 
+    def block(i, forward: bool):
+        """Hash of the shortest block from line ``i`` on, or up to it; null if the text ends before."""
+        first = i + 1 if forward else F.greatest(i + 2 - min_words, F.lit(1))
+        near = F.slice("words", first, F.lit(min_words) if forward else i + 2 - first)
+        start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines"))
+        reach = F.aggregate(near if forward else F.reverse(near), start, lambda s, n: F.when(s["words"] >= min_words, s).otherwise(
+            F.struct((s["words"] + n).alias("words"), (s["lines"] + 1).alias("lines"))))
+        # Through an array of one, so that the lines are counted once.
+        return F.get(F.transform(F.array(reach), lambda r: F.when(r["words"] >= min_words, F.xxhash64(
+            F.slice("lines", i + 1 if forward else i + 2 - r["lines"], r["lines"])))), 0)
+
     # A transform over an array of one, so that the text is split once for all three.
-    split = F.get(F.transform(F.array(F.transform(F.split("text", "\n"), F.trim)), marked), 0)
+    split = F.get(F.transform(F.array(F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_SPACE)))), marked), 0)
     read = (docs.where("text is not null")
             .select(key.alias("row_key"), F.col("doc_id").isNull().alias("late"), F.col("doc_id").alias("id"), split.alias("m"))
             .select("row_key", "late", "id", "m.*").dropDuplicates(["row_key"]).checkpoint())
-    # Each line is found by itself and together with the line after it.
-    hashes = F.flatten(F.transform("lines", lambda line, i: F.transform(
-        F.array(line, F.xxhash64(line, F.get("lines", i + 1))),
-        lambda h: F.struct(h.alias("hash"), i.alias("place"), F.get("words", i).alias("n")))))
-    places = read.select("row_key", "late", "id", F.explode(hashes).alias("h")).select("row_key", "late", "id", "h.*")
+    hashes = F.flatten(F.transform("lines", lambda line, i: F.when(F.get("words", i) >= min_words, F.array(line)).otherwise(
+        F.array(block(i, True), block(i, False)))))
+    places = (read.select("row_key", "late", "id", F.explode(F.array_distinct(hashes)).alias("hash")).where("hash is not null"))
     # Written out, so that the join below meets two plain shuffles, which Spark can split where a line is very common.
     first = (places.groupBy("hash").agg(F.min(F.struct("late", "id", "row_key")).alias("first"),
                                         F.min("row_key").alias("lo"), F.max("row_key").alias("hi"))
              .where("lo != hi").select("hash", F.col("first.row_key").alias("owner")).checkpoint())
-    # Runs of neighbouring lines that other documents have too, if long enough to be a block.
-    shared = (places.select("row_key", "place", "n", "hash").join(first, "hash").groupBy("row_key", "place")
-              .agg(F.first("n").alias("n"), F.collect_set("owner").alias("owners")))
-    by_place = Window.partitionBy("row_key").orderBy("place")
-    runs = shared.withColumn("run", F.col("place") - F.row_number().over(by_place))
-    runs = runs.withColumn("total", F.sum("n").over(Window.partitionBy("row_key", "run"))).where(F.col("total") >= min_words)
-    pairs = runs.select("row_key", F.explode("owners").alias("owner")).where("row_key != owner").distinct().checkpoint()
+    pairs = (places.select("row_key", "hash").join(first, "hash").where("row_key != owner")
+             .select("row_key", "owner").distinct().checkpoint())
 
     lines = read.select("row_key", "lines", "words", "numbers")
     both = (pairs.join(lines.select("row_key", F.col("lines").alias("later"), "words", "numbers"), "row_key")

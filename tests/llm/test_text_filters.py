@@ -34,6 +34,33 @@ def test_all_common_blocks_are_found():
         assert linededup.common_blocks(a, b, words, 7) == sorted(blocks)
 
 
+def test_equals_comparing_all_documents(docs):
+    draw = random.Random(9)
+    lines = [" ".join([c] * n) for c, n in zip("abcdefgh", (1, 2, 3, 5, 8, 12, 26, 30), strict=True)]
+    texts = [[draw.choice(lines) for _ in range(draw.randint(0, 12))] for _ in range(60)]
+    for _ in range(60):
+        at, source = draw.randint(0, 5), draw.choice(texts)
+        texts.append([draw.choice(lines)] + source[at:at + draw.randint(1, 6)] + [draw.choice(lines)])
+    kept = {}
+    for n, text in enumerate(texts):
+        gone = set()
+        for i in range(len(text)):
+            for j in range(i + 1, len(text) + 1):
+                long = sum(len(line.split()) for line in text[i:j]) >= linededup.MIN_BLOCK_WORDS
+                if long and any(e[k:k + j - i] == text[i:j] for e in texts[:n] for k in range(len(e))):
+                    gone.update(range(i, j))
+        kept[n] = [line for i, line in enumerate(text) if i not in gone]
+    # White space around lines makes no difference.
+    rows = [(n, "\r\n".join(("\t" if n % 2 else " ") + line for line in text)) for n, text in enumerate(texts)]
+    found = linededup.drop_repeated_passages(docs(rows)).collect()
+    assert {r.doc_id: [line.strip() for line in r.text.split("\n") if line.strip()] for r in found} == kept
+
+
+def test_padded_lines_have_few_words(docs):
+    row = "a" + " " * 40 + "b"
+    assert {r.text for r in linededup.drop_repeated_passages(docs([(1, row), (2, row)])).collect()} == {row}
+
+
 def test_reparameterised_questions_are_found(spark, docs):
     # Made-up questions.
     benchmark = spark.createDataFrame([
