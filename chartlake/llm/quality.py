@@ -124,8 +124,12 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     measured = (docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
                 .mapInArrow(tb.lean(_measure), f"doc_id {kind}, row_key long, x array<double>").checkpoint())
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("y"))
-    rows = (measured.join(known, "doc_id").orderBy(F.xxhash64("row_key")).limit(TRAINING_ROWS)
-            .select("x", "y").toPandas())
+    # Rows are drawn by a hash.  A first cut at about the right hash keeps tasks from each sending
+    # that many rows to be merged.
+    draw = F.xxhash64("row_key")
+    share = 1.1 * TRAINING_ROWS / max(known.count(), 1)
+    drawn = measured.join(known, "doc_id").where(draw < int(share * 2**64) - 2**63 if share < 1 else F.lit(True))
+    rows = drawn.orderBy(draw).limit(TRAINING_ROWS).select("x", "y").toPandas()
     x = np.array(rows["x"].tolist(), float).reshape(-1, N_STATISTICS)
     model = Discriminant.fit(x, rows["y"].to_numpy(int))
 
