@@ -30,7 +30,7 @@ from chartlake.llm import textblocks as tb
 FILE = "word_bpe_49k.json"
 #: Distinct pieces that a task remembers.
 REMEMBERED = 350_000
-_CHUNK = 3 << 20
+_CHUNK = 1 << 20
 #: Unicode's white space, which is what separates words.
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -196,7 +196,7 @@ def _codec(description: str) -> Codec:
     return Codec(description)
 
 
-def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, path: str | None = None, decoded: bool = False) -> DataFrame:
     """Token ids of every text.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored, and every row, repeated
@@ -204,7 +204,9 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     an empty text has no ids.  ``path`` names the vocabulary file, which only the calling
     process reads.
 
-    Output: ``doc_id``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit integers).
+    Output: ``doc_id``, ``n_tokens``, ``ids`` (little-endian unsigned 32-bit integers).  With
+    ``decoded`` the text that :func:`decode` gives is added at once, so that a task needs one
+    Python worker instead of two.
     """
     description = docs.sparkSession.sparkContext.broadcast(_description(tokenizer_file(path)))
 
@@ -214,12 +216,14 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
             for at, data, offsets in tb.chunks(batch.column("text"), _CHUNK):
                 raw = data.tobytes()
                 ids = codec.encode([raw[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, len(ids)), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                     pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
+                columns = {"doc_id": batch.column("doc_id").slice(at, len(ids)),
+                           "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "ids": pa.array(ids, pa.binary())}
+                if decoded:
+                    columns["decoded"] = pa.array(map(codec.decode, ids), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(tb.lean(run), f"doc_id {kind}, n_tokens long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(tb.lean(run), f"doc_id {kind}, n_tokens long, ids binary" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:

@@ -29,3 +29,9 @@ def test_equals_the_tokenizers_library(docs, library):
 def test_odd_rows(docs, odd):
     assert bpe.decode(bpe.encode(odd)).count() == odd.count()
     assert bpe.decode(bpe.encode(docs([]))).count() == 0
+
+
+def test_decoding_at_once_gives_the_same(docs, odd):
+    rows = odd.unionByName(docs([(9, "Two words <|endoftext|> É")]))
+    key = lambda r: (r.doc_id or 0, r.decoded)
+    assert sorted(bpe.encode(rows, decoded=True).collect(), key=key) == sorted(bpe.decode(bpe.encode(rows)).collect(), key=key)
