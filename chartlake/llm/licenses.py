@@ -113,8 +113,10 @@ def _scan(grams: np.ndarray, templates: list[tuple[str, np.ndarray, bool]], leas
             if likeness >= least:
                 found.append((whole, likeness, size, -at, name, span))
     out: list[tuple[str, float, int, int]] = []
+    taken = np.zeros(len(grams) if found else 0, bool)
     for _, likeness, _, at, name, span in sorted(found, reverse=True):
-        if all(-at > first + words - 2 or first > -at + span - 1 for _, _, first, words in out):
+        if not taken[-at:span - at].any():
+            taken[-at:span - at] = True
             out.append((name, likeness, -at, span + 1))
     return sorted(out, key=lambda x: x[2])
 

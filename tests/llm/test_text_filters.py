@@ -68,10 +68,49 @@ def test_reparameterised_questions_are_found(spark, docs):
         (2, "What is it?"), (3, ""), (4, None)], "item_id long, text string")
     same = "If Ann has 30 apples and gives Bob 7 apples how many of the {} apples does Ann still have today"
     found = decontaminate.contaminated(docs([
-        (1, "Before. " + same.format(30) + " after"), (2, same.format(31)), (3, "well what is, it then"), (4, None), (5, "")]), benchmark)
+        (1, "Before. " + same.format(30) + " after"), (2, same.format(31)), (3, "what is, it"), (4, None), (5, "")]), benchmark)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2)}
 
 
+def test_short_items_do_not_flag_ordinary_text(spark, docs):
+    # Made-up questions.
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "How old is Tom?"), (3, "Name the capital city of France")], "item_id long, text string")
+    found = decontaminate.contaminated(docs([
+        (1, "yes we can"), (2, "he asked how old is Anna"), (3, "and how old is Tom"), (4, "YES!"), (5, "How old is Tom"),
+        (6, "now name the capital city of France please"), (7, "now name the capital city of Spain please")]), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(4, 1), (5, 2), (6, 3)}
+
+
+def test_a_part_is_found_wherever_it_stands(spark, docs):
+    item = [f"word{chr(97 + i)}" for i in range(20)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = [(100 * n + before, " ".join(["so"] * before + item[3:3 + n] + ["then"])) for n in (13, 14) for before in range(9)]
+    found = decontaminate.contaminated(docs(rows), benchmark)
+    assert sorted(r.doc_id for r in found.collect()) == [1400 + before for before in range(9)]
+
+
+def test_leaks_equal_comparing_all_windows(spark, docs):
+    draw = random.Random(3)
+    vocabulary = ["aa", "bb", "cc"]
+    shared = draw.choices(vocabulary, k=12)
+    items = [draw.choices(vocabulary, k=draw.randint(5, 6)) + shared[:draw.randint(0, 12)] + draw.choices(vocabulary, k=draw.randint(0, 9))
+             for _ in range(30)]
+    texts = [draw.choices(vocabulary, k=draw.randint(0, 9)) + item[draw.randint(0, 6):] + shared + draw.choices(vocabulary, k=draw.randint(0, 9))
+             for item in items for _ in range(3)]
+    windows = lambda words, n: [tuple(words[i:i + n]) for i in range(len(words) - n + 1)]
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            n = decontaminate.WINDOW if len(item) >= decontaminate.PARTIAL else len(item)
+            held = set(windows(text, n))
+            share = sum(w in held for w in windows(item, n)) / len(windows(item, n))
+            if share >= decontaminate.COVERAGE:
+                expected[d, i] = share
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontaminate.contaminated(docs([(d, " ".join(text)) for d, text in enumerate(texts)]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.coverage for r in found} == expected and len(found) == len(expected) > 90
+
+
 def test_each_occurrence_of_a_question_is_judged_by_itself(spark, docs):
     # Made-up questions.
     apples = "If {0} has {1} apples and gives {2} {3} apples how many of the {1} apples does {0} still have today"
@@ -105,6 +144,11 @@ def test_license_notices(docs):
     assert {(r.doc_id, r.license, r.first_word) for r in found} == {(1, "All-Rights-Reserved", 2), (2, "Apache-2.0", 0)}
 
 
+def test_many_notices_in_one_text(docs):
+    found = licenses.find_licenses(docs([(1, "x y All rights reserved. " * 20_000)])).collect()
+    assert [r.first_word for r in found] == list(range(2, 100_000, 5))
+
+
 def test_licenses_of_one_family_are_told_apart(docs):
     gnu = ("x This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free "
            "Software Foundation; either version {} of the License, or (at your option) any later version. y")
