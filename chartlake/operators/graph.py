@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from chartlake.session import checkpoint_root
 
 
+#: Up to so many edges, a round of star contraction is one task and shuffles nothing.
+SMALL_GRAPH = 250_000
+
+
 def undirected(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Both directions of every edge, as (src, dst)."""
     fwd = edges.select(F.col(a).alias("src"), F.col(b).alias("dst"))
@@ -32,7 +36,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
     node's smallest neighbour, then does the same among the smaller neighbours.  Edges
     only ever move towards smaller nodes, and the rounds grow with the logarithm of the
     component's size, not with its diameter.  When a round changes nothing, every edge
-    joins a node to its component's smallest one.
+    joins a node to its component's smallest one.  No round adds edges, so once
+    ``SMALL_GRAPH`` or fewer are left the rest of the work is done in one partition: the
+    many small shuffles of a round would cost more than the round itself.
     """
     checkpoint_root(edges.sparkSession)
     # High node first: every edge (u, v) has u > v.
@@ -41,7 +47,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
                .distinct().checkpoint())
     state = _edge_state(current)
     while state[0]:
-        both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        gather = (lambda rows: rows.coalesce(1)) if state[0] <= SMALL_GRAPH else (lambda rows: rows)
+        both = gather(current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v"))))
         lowest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         large = (both.join(lowest, "u").where(F.col("v") > F.col("u"))
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
@@ -49,7 +56,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
         small = (large.join(lowest, "u").where(F.col("v") != F.col("m"))
                  .select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(lowest.select("u", F.col("m").alias("v"))))
-        current = small.distinct().checkpoint()
+        current = gather(small).distinct().checkpoint()
         before, state = state, _edge_state(current)
         if state == before:
             break
