@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions import artist_list, market_list, name_uuid, narrow_to_int, narrow_to_long
-from chartlake.operators import changes, current, gold, graph, neighbours, quality, reports
+from chartlake.operators import changes, current, gold, graph, neighbours, quality, reports, restatement
 from chartlake.operators.silver import silver_transform as cleanse
 from chartlake.schemas import BRONZE_SCHEMA, conform
 from chartlake.session import scratch_dir
@@ -271,6 +271,11 @@ def chart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_feed(stored_bronze(spark, data_dir), delivery_log(spark, data_dir))
 
 
+def monthly_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's rows and streams as first reported and as they are now."""
+    return restatement.monthly_restatement(stored_bronze(spark, data_dir), delivery_log(spark, data_dir))
+
+
 def song_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity-dated song versions over the current chart state."""
     return reports.song_attribute_history(cleanse(current_rows(spark, data_dir)))
