@@ -1,7 +1,10 @@
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 from chartlake.llm.ngram_join import near_duplicate_groups
+from chartlake.session import checkpoint_root
 
 
 def brute_force(rows, width=5, percent=75):
@@ -49,3 +52,20 @@ def test_odd_rows(docs, odd):
     assert len(found) == odd.count()
     assert all(r.component_id == r.doc_id for r in found)
     assert near_duplicate_groups(docs([])).count() == 0
+
+
+def test_near_copies_are_not_stored_pair_by_pair(docs, spark):
+    """What a run keeps stays well below the size of texts that nearly all have many near copies."""
+    rng = random.Random(5)
+    rows = []
+    for _ in range(8):
+        base = [str(rng.randrange(10 ** 6)) for _ in range(3000)]
+        for _ in range(20):
+            copy = list(base)
+            copy[rng.randrange(3000)] = "changed"
+            rows.append((len(rows), " ".join(copy)))
+    stored = lambda: sum(f.stat().st_size for f in Path(urlparse(checkpoint_root(spark)).path).rglob("*") if f.is_file())
+    before = stored()
+    found = near_duplicate_groups(docs(rows)).collect()
+    assert {r.component_id for r in found} == set(range(0, 160, 20))
+    assert stored() - before < sum(len(text) for _, text in rows) // 2
