@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.operators import changes, current, repair
+from chartlake.operators import intervals
 from chartlake.operators.intervals import update_during
 from chartlake.operators.merge import AmbiguousMerge
 from chartlake.plans import batch, lakehouse
@@ -124,3 +125,14 @@ def test_restated_catalogue(spark, data_root, sf):
     assert Counter(map(same, spark_rows(restated.select(kept)))) == Counter(map(same, spark_rows(before.select(kept))))
     several = restated.where("track_id is not null and date is not null").groupBy("track_id", "date").agg(F.count_distinct(F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in others])).alias("n")).where("n > 1")
     assert several.count() == 0
+
+
+def test_update_during_cuts_intervals_to_the_dates_there_are(spark, monkeypatch):
+    """One day needs one length of cell, however long the intervals are."""
+    lengths, at_cells = [], intervals.at_cells
+    monkeypatch.setattr(intervals, "at_cells", lambda rows, date, levels: lengths.extend(levels) or at_cells(rows, date, levels))
+    existing = spark.sql("select 'a' k, date'2020-01-05' date, 1 v union all select 'b', date'2020-01-05', 2")
+    updates = spark.sql("select 'a' k, date'1990-03-01' since, cast(null as date) until, 7 v union all select 'b', date'2020-01-06', null, 8")
+    merged = update_during(existing, updates, "date", "since", "until", ["v"], ["k"])
+    assert {(r.k, r.v, r.changed) for r in merged.collect()} == {("a", 7, True), ("b", 2, False)}
+    assert lengths == [0]
