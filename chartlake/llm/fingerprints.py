@@ -26,7 +26,7 @@ from chartlake.session import checkpoint_root
 BAND = (0.0005, 0.05)
 SUBSETS = 24
 SCALES = (2, 4, 6, 8, 10)  # subsets hold one term in 4, 16, 64, 256 and 1024
-_COUNTED = 4 << 20
+_COUNTED = 1 << 20
 
 
 def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,8 +81,8 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
     checkpoint_root(docs.sparkSession)
     rows = docs.count()
     blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (docs.select("text").mapInArrow(_frequencies(blocks), "block long, terms binary, counts binary")
-             .groupBy("block").applyInArrow(_banded(max(2, band[0] * rows), band[1] * rows), "term long").toPandas())
+    found = (docs.select("text").mapInArrow(tb.lean(_frequencies(blocks)), "block long, terms binary, counts binary")
+             .groupBy("block").applyInArrow(tb.lean_group(_banded(max(2, band[0] * rows), band[1] * rows)), "term long").toPandas())
     return np.sort(found["term"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -127,7 +127,7 @@ def fingerprint(docs: DataFrame, columns: dict[str, str], terms: np.ndarray) ->
 
     docs = docs.drop(*columns.values())
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + [f"`{c}` string" for c in columns.values()]
-    return docs.mapInArrow(run, ", ".join(fields))
+    return docs.mapInArrow(tb.lean(run), ", ".join(fields))
 
 
 def compare(docs: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
@@ -151,4 +151,4 @@ def compare(docs: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
 
     docs = docs.drop(*pairs)
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + [f"`{c}` double" for c in pairs]
-    return docs.mapInArrow(run, ", ".join(fields))
+    return docs.mapInArrow(tb.lean(run), ", ".join(fields))
