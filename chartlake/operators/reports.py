@@ -218,11 +218,14 @@ def artist_first_chart(rows: DataFrame) -> DataFrame:
 
 
 def market_coverage(rows: DataFrame) -> DataFrame:
-    """Per market code: distinct tracks whose rows list the market."""
-    markets = (rows.where(F.col("track_id").isNotNull())
-               .select(F.explode(market_list("available_markets")).alias("market"), "track_id")
-               .where(F.col("market") != ""))
-    return markets.groupBy("market").agg(F.count_distinct("track_id").alias("tracks"))
+    """Per market code: distinct tracks whose rows list the market.
+
+    A track's markets are gathered from its few different texts, so what is shuffled are
+    those texts and not a row for each of a track's markets."""
+    texts = rows.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.collect_set("available_markets").alias("texts"))
+    markets = F.array_distinct(F.flatten(F.transform("texts", market_list)))
+    return (texts.select(F.explode(markets).alias("market")).where(F.col("market") != "")
+            .groupBy("market").agg(F.count(F.lit(1)).alias("tracks")))
 
 
 def _pairs_of_sorted_set(arr: str):
