@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.operators.current import delivery_order
+from chartlake.operators.current import delivery_order, row_digest
 from chartlake.operators.latest import latest_per_key, split_null_keys
 from chartlake.schemas import BRONZE_COLUMNS, CHART_KEY
 
@@ -22,30 +22,32 @@ def change_feed(stored: DataFrame, log: DataFrame) -> DataFrame:
     later files over the table that earlier ones left add up to the feed of all files.
 
     All files are composed in one pass: the rows of a position, stored and delivered, meet in
-    one shuffle, and each delivered row is compared with the one before it.
+    one shuffle, and each delivered row is compared with the one before it.  There a row is its
+    digest and the figures that the feed shows.
     """
-    files = ["src_time", "src_file"]
+    files, figures = ["src_time", "src_file"], ["rank", "streams"]
     full, loose = split_null_keys(log, CHART_KEY)
-    row, file = F.struct(*BRONZE_COLUMNS).alias("row"), F.struct(*files).alias("file")
+    row, file = F.struct(row_digest(BRONZE_COLUMNS).alias("digest"), *figures).alias("row"), F.struct(*files).alias("file")
     applied = latest_per_key(full, [*CHART_KEY, *files], delivery_order()).select(*CHART_KEY, file, row)
     kept = split_null_keys(stored, CHART_KEY)[0].select(*CHART_KEY, F.lit(None).cast(applied.schema["file"].dataType).alias("file"), row)
 
     position = Window.partitionBy(*CHART_KEY)
     steps = kept.unionByName(applied).select(
-        "file", "row", F.count(F.when(F.col("file").isNull(), 1)).over(position).alias("copies"),
+        *CHART_KEY, "file", "row", F.count(F.when(F.col("file").isNull(), 1)).over(position).alias("copies"),
         F.min(F.when(F.col("file").isNotNull(), F.struct("file", "row"))).over(position).alias("first"),
         F.lag(F.struct("file", "row")).over(position.orderBy("file")).alias("last"))
-    steps = steps.where(F.col("first").isNotNull())
     # Every stored copy meets the first file; later files meet what the file before them left.
-    met = steps.where(F.col("file").isNull()).select(F.col("first.file").alias("file"), F.col("row").alias("old"), F.col("first.row").alias("new"))
-    begun = steps.where(F.col("file").isNotNull() & (F.col("file") == F.col("first.file")) & (F.col("copies") == 0))
-    later = (steps.where(F.col("file") > F.col("first.file")).where(~F.col("last.row").eqNullSafe(F.col("row")))
-             .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.greatest("copies", F.lit(1)).cast("int"))))
-             .select("file", F.col("last.row").alias("old"), F.col("row").alias("new")))
-    nothing = F.lit(None).cast(steps.schema["row"].dataType).alias("old")
-    changes = (met.where(~F.col("old").eqNullSafe(F.col("new"))).unionByName(later)
-               .unionByName(begun.select("file", nothing, F.col("row").alias("new")))
-               .unionByName(loose.select(file, nothing, row.alias("new"))))
-    return changes.select("file.src_file", "file.src_time", *[F.col("new")[c].alias(c) for c in CHART_KEY],
+    is_stored, is_first = F.col("file").isNull(), F.col("file") == F.col("first.file")
+    met = steps.where(F.col("first").isNotNull()).select(
+        *CHART_KEY, "copies", F.when(is_stored, F.col("first.file")).otherwise(F.col("file")).alias("file"),
+        F.when(is_stored, F.col("row")).when(~is_first, F.col("last.row")).alias("old"),
+        F.when(is_stored, F.col("first.row")).otherwise(F.col("row")).alias("new"),
+        is_stored.alias("is_stored"), F.coalesce(is_first, F.lit(False)).alias("is_first"))
+    same = F.col("old.digest").eqNullSafe(F.col("new.digest"))
+    times = (F.when(F.col("is_first"), F.when(F.col("copies") == 0, 1).otherwise(0)).when(same, 0)
+             .when(F.col("is_stored"), 1).otherwise(F.greatest("copies", F.lit(1))))
+    changes = (met.withColumn("time", F.explode(F.array_repeat(F.lit(1), times.cast("int")))).select(*CHART_KEY, "file", "old", "new")
+               .unionByName(loose.select(*CHART_KEY, file, F.lit(None).cast(met.schema["old"].dataType).alias("old"), row.alias("new"))))
+    return changes.select("file.src_file", "file.src_time", *CHART_KEY,
                           F.when(F.col("old").isNull(), INSERT).otherwise(UPDATE).alias("change"),
-                          *[F.col(image)[c].alias(f"{image}_{c}") for c in ("rank", "streams") for image in ("old", "new")])
+                          *[F.col(image)[c].alias(f"{image}_{c}") for c in figures for image in ("old", "new")])

@@ -60,6 +60,14 @@ def test_change_feed_equals_replaying_the_files(spark, data_root):
     assert first.count() and rest.count()
 
 
+def test_change_feed_meets_each_position_once_without_whole_rows(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    feed = changes.change_feed(stored_bronze(spark, path), delivery_log(spark, path))
+    windows = [line for line in feed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
+    assert windows and len(windows) <= 2
+    assert not any("available_markets" in line for line in windows)
+
+
 def test_slid_rows_come_back_as_they_were(spark):
     # Made-up rows; the second and third line were split inside the artist text.
     right = {"id": "1", "title": "T", "rank": 3, "date": dt.date(2020, 1, 1), "artist": "A", "url": "https://x/t1", "region": "Peru",
