@@ -82,6 +82,23 @@ def test_clustered_copy_has_disjoint_ranges(spark, scratch):
     assert spark.read.parquet(path).count() == 5000
 
 
+def test_ranges_of_a_clustered_copy_do_not_depend_on_cores(spark, scratch):
+    path = os.path.join(scratch, "c")
+    parts = 3 * spark.sparkContext.defaultParallelism
+    changed = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        tables.write_clustered(spark.range(5000), path, ["id"])
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    files = spark.read.parquet(path).groupBy(F.input_file_name()).agg(F.min("id").alias("lo"), F.max("id").alias("hi")).orderBy("lo").collect()
+    assert len(files) > 2 * spark.sparkContext.defaultParallelism
+    assert all(a.hi < b.lo for a, b in zip(files, files[1:]))
+
+
 def test_conform_fails_on_missing_or_mistyped(spark):
     df = spark.createDataFrame([(1, "x")], "id int, title string")
     with pytest.raises(SchemaMismatch):
