@@ -5,10 +5,11 @@ byte-level symbols and a suffix on the last symbol of a word.  White space only
 words, so a text is the sequence of its space-separated pieces, and each task encodes every
 distinct piece once.
 
-All new pieces of a batch are encoded together through an index from merge ranks to the
-positions where their pair stands.  The active ranks are applied in ascending order; each
+All new words of a batch are encoded together.  Short ones are rows of a matrix, and each
+step applies the first merge of every row.  Long ones go through an index from merge ranks to
+the positions where their pair stands.  The active ranks are applied in ascending order; each
 merge updates the positions' neighbours and files the pairs that it creates under their own
-ranks, so no piece is scanned again.
+ranks, so no word is scanned again.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -31,8 +34,11 @@ FILE = "word_bpe_49k.json"
 #: Distinct pieces that a task remembers.
 REMEMBERED = 350_000
 _CHUNK = 1 << 20
+#: Widths in bytes of the matrices for short words.
+_WIDTHS = (8, 16, 32)
 #: Unicode's white space, which is what separates words.
-_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_ASCII_SPACES = "\t-\r "
+_SPACES = _ASCII_SPACES + "\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -63,7 +69,8 @@ class Codec:
         self.inner = np.array([vocab[s] for s in symbols], np.int64)
         self.last = np.array([vocab[s + suffix] for s in symbols], np.int64)
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.size = len(self.tokens)
+        self.none = len(self.tokens)  # stands for no token
+        self.size = self.none + 1
         keys = np.array([vocab[a] * self.size + vocab[b] for a, b in merges], np.int64)
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
         self.rank_of = np.argsort(keys, kind="stable")
@@ -71,7 +78,7 @@ class Codec:
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern.replace(r"[^\s", f"[^{_SPACES}"))
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.spaces = regex.compile(f"[{_SPACES}]+")
+        self.spaces = re.compile(f"[{_SPACES.removeprefix(_ASCII_SPACES)}]")
         self.known: dict[str, bytes] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -80,6 +87,37 @@ class Codec:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.rank_of[at], -1)
 
+    def merge_short(self, words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same as :meth:`merge` for words of at most ``width`` bytes."""
+        data = np.frombuffer(b"".join(words), np.uint8)
+        sizes = np.array([len(w) for w in words])
+        ends = np.cumsum(sizes)
+        column = np.arange(width + 1)
+        ids = np.full((len(words), width + 1), self.none)
+        ids[column < sizes[:, None]] = self.inner[data]
+        ids[np.arange(len(words)), sizes - 1] = self.last[data[ends - 1]]
+        # As unsigned numbers, pairs without a merge (-1) come last.
+        ranks = np.full((len(words), width), -1).astype(np.uint32)
+        pairs = column[:-1] < sizes[:, None] - 1
+        ranks[pairs] = self._ranks(ids[:, :-1][pairs], ids[:, 1:][pairs]).astype(np.uint32)
+        done, row = np.empty_like(ids), np.arange(len(words))
+        while len(row):
+            at = ranks.argmin(1)
+            rank = ranks[np.arange(len(row)), at]
+            more = rank < len(self.merged)
+            if not more.all():
+                done[row[~more]] = ids[~more]
+                ids, ranks, row, at, rank = ids[more], ranks[more], row[more], at[more], rank[more]
+            every, after = np.arange(len(row)), column[:-1] > at[:, None]
+            np.copyto(ids[:, :-1], ids[:, 1:].copy(), where=after)
+            np.copyto(ranks[:, :-1], ranks[:, 1:].copy(), where=after[:, :-1])
+            ids[every, at] = self.merged[rank]
+            ranks[every, at] = self._ranks(ids[every, at], ids[every, at + 1]).astype(np.uint32)
+            left = np.flatnonzero(at)
+            ranks[left, at[left] - 1] = self._ranks(ids[left, at[left] - 1], ids[left, at[left]]).astype(np.uint32)
+        kept = done != self.none
+        return done[kept], kept.sum(1)
+
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of non-empty words, end to end, and the number of ids of each word."""
         data = np.frombuffer(b"".join(words), np.uint8)
@@ -144,40 +182,52 @@ class Codec:
 
     def learn(self, pieces: set[str]) -> None:
         """Encode new space-free pieces of normalised text."""
-        pieces = list(pieces)
-        found = [self.words.findall(p) for p in pieces]
-        distinct = sorted({w for ws in found for w in ws})
+        # A piece of letters only is one word.
+        plain = set(filter(str.isalpha, pieces))
+        mixed = list(pieces - plain)
+        found = list(map(self.words.findall, mixed))
+        words = np.array(list(plain.union(*found)), object)
+        raw = np.array(list(map(str.encode, words)), object)
+        widths = np.searchsorted(_WIDTHS, np.fromiter(map(len, raw), np.int64, len(raw)))
         coded: dict[str, bytes] = {}
-        if distinct:
-            ids, sizes = self.merge([w.encode() for w in distinct])
-            packed, ends = ids.astype("<u4").tobytes(), np.cumsum(sizes) * 4
-            coded = dict(zip(distinct, (packed[e - 4 * s:e] for e, s in zip(ends.tolist(), sizes.tolist(), strict=True)),
-                             strict=True))
-        for piece, ws in zip(pieces, found, strict=True):
-            self.known[piece] = coded[ws[0]] if len(ws) == 1 else b"".join([coded[w] for w in ws])
-
-    def pieces(self, text: str) -> list[str]:
-        """Space-free pieces of a text in composed, lower-case form."""
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text)
-            # Characters are lowered one by one: a final sigma has no form of its own.
-            text = text.replace("Σ", "σ")
-        text = text.lower()
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return [p for p in self.spaces.split(text) if p]
-        return text.split()
+        for i in np.unique(widths).tolist():
+            at = widths == i
+            ids, sizes = self.merge_short(raw[at].tolist(), _WIDTHS[i]) if i < len(_WIDTHS) else self.merge(raw[at].tolist())
+            packed, ends = ids.astype("<u4").tobytes(), (np.cumsum(sizes) * 4).tolist()
+            coded.update(zip(words[at].tolist(), map(packed.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+        self.known.update((p, b"".join(map(coded.__getitem__, ws))) for p, ws in zip(mixed, found, strict=True))
+        self.known.update((p, coded[p]) for p in plain)
+
+    def plain(self, text: str) -> str:
+        """A text in composed, lower-case form, with white space of ASCII only."""
+        if text.isascii():
+            return text.lower()
+        # Characters are lowered one by one: a final sigma has no form of its own.
+        return self.spaces.sub(" ", unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+
+    def encode_plain(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts that :meth:`plain` gave, each distinct piece looked up once."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        found = split.values.dictionary_encode()
+        pieces = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self.learn(set(pieces).difference(self.known))
+        coded = list(map(self.known.__getitem__, pieces))
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        order = found.indices.to_numpy()
+        n = sizes[order]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        at = np.repeat((np.cumsum(sizes) - sizes)[order] - ends[:-1], n) + np.arange(ends[-1])
+        packed = np.frombuffer(b"".join(coded), "<u4")[at].tobytes()
+        cuts = (ends[split.offsets.to_numpy()] * 4).tolist()
+        return [packed[lo:hi] for lo, hi in zip(cuts[:-1], cuts[1:], strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = []
-        for text in texts:
-            parts = self.split_special.split(text) if "<" in text else [text]
-            split.append([p if i % 2 else self.pieces(p) for i, p in enumerate(parts)])
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.learn({p for parts in split for part in parts[::2] for p in part} - self.known.keys())
-        get = self.known.__getitem__
-        return [b"".join([self.special[part].to_bytes(4, "little") if i % 2 else b"".join(map(get, part))
+        split = [self.split_special.split(text) if "<" in text else [text] for text in texts]
+        ids = iter(self.encode_plain([self.plain(p) for parts in split for p in parts[::2]]))
+        return [b"".join([self.special[part].to_bytes(4, "little") if i % 2 else next(ids)
                           for i, part in enumerate(parts)]) for parts in split]
 
     def decode(self, ids: bytes) -> str:

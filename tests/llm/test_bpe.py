@@ -35,3 +35,13 @@ def test_decoding_at_once_gives_the_same(docs, odd):
     rows = odd.unionByName(docs([(9, "Two words <|endoftext|> É")]))
     key = lambda r: (r.doc_id or 0, r.decoded)
     assert sorted(bpe.encode(rows, decoded=True).collect(), key=key) == sorted(bpe.decode(bpe.encode(rows)).collect(), key=key)
+
+
+def test_short_words_merge_as_long_ones_do():
+    codec = bpe.Codec(open(bpe.tokenizer_file(), encoding="utf-8").read())
+    rng = random.Random(2)
+    words = ["".join(rng.choice("aaeinstrhlé") for _ in range(rng.randint(1, 16))).encode() for _ in range(2000)]
+    ids, sizes = codec.merge(words)
+    short_ids, short_sizes = codec.merge_short(words, 32)
+    assert short_ids.tolist() == ids.tolist()
+    assert short_sizes.tolist() == sizes.tolist()
