@@ -35,30 +35,49 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate([np.zeros(0, np.uint64), *sets]), np.cumsum([0, *map(len, sets)])
 
 
+def _summed(terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms, sorted, and each one's total count."""
+    terms, place = np.unique(terms, return_inverse=True)
+    return terms, np.bincount(place, counts, len(terms))
+
+
 def _frequencies(blocks: int):
-    """How many of a task's texts have each term, packed by ranges of the terms' hashes."""
+    """How many of a task's texts have each term, packed by ranges of the terms' hashes.
+
+    Counts are added up within the task, so a term is sent again only after ``_COUNTED`` others.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
         held: list[np.ndarray] = []
 
-        def packed():
-            terms, counts = np.unique(np.concatenate(held), return_counts=True)
+        def added(terms, counts):
+            new, times = np.unique(np.concatenate(held), return_counts=True)
             held.clear()
+            terms, counts = _summed(np.concatenate([terms, new]), np.concatenate([counts, times.astype(np.uint32)]))
+            return terms, counts.astype(np.uint32)
+
+        def packed(terms, counts):
             block = terms // np.uint64((1 << 64) // blocks + 1)
             cuts = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
             spans = [(b, lo, hi) for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if hi > lo]
             return pa.RecordBatch.from_arrays([
                 pa.array([b for b, _, _ in spans], pa.int64()),
                 pa.array([terms[lo:hi].tobytes() for _, lo, hi in spans], pa.binary()),
-                pa.array([counts[lo:hi].astype(np.uint32).tobytes() for _, lo, hi in spans], pa.binary())],
+                pa.array([counts[lo:hi].tobytes() for _, lo, hi in spans], pa.binary())],
                 names=["block", "terms", "counts"])
 
+        known = nothing
         for batch in batches:
             for _, data, offsets in tb.chunks(batch.column("text")):
                 held.append(_terms(data, offsets)[0])
-                if sum(map(len, held)) > _COUNTED:
-                    yield packed()
+                if sum(map(len, held)) > _COUNTED // 2:
+                    known = added(*known)
+                    if len(known[0]) > _COUNTED:
+                        yield packed(*known)
+                        known = nothing
         if held:
-            yield packed()
+            known = added(*known)
+        yield packed(*known)
     return run
 
 
@@ -67,8 +86,7 @@ def _banded(low: float, high: float):
     def run(block: pa.Table) -> pa.Table:
         terms = np.frombuffer(b"".join(block.column("terms").to_pylist()), np.uint64)
         counts = np.frombuffer(b"".join(block.column("counts").to_pylist()), np.uint32)
-        terms, place = np.unique(terms, return_inverse=True)
-        total = np.bincount(place, counts, len(terms))
+        terms, total = _summed(terms, counts)
         return pa.table({"term": pa.array(terms[(total >= low) & (total <= high)].view(np.int64))})
     return run
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from chartlake.llm import fingerprints, quality, toxicity
 
@@ -73,3 +74,11 @@ def test_fingerprints_of_odd_rows(docs, odd):
     found = fingerprints.fingerprint(odd, {"text": "print"}, terms).collect()
     assert len({r["print"] for r in found if not (r.text or "").strip()}) == 1
     assert len(fingerprints.lexicon(docs([]))) == 0
+
+
+def test_a_task_sends_each_term_once(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_COUNTED", 10)
+    batches = [pa.record_batch({"text": ["a b c d", "a b"]})] * 8
+    found = pa.Table.from_batches(fingerprints._frequencies(4)(iter(batches)))
+    assert len(np.frombuffer(b"".join(found["terms"].to_pylist()), np.uint64)) == 4
+    assert sorted(np.frombuffer(b"".join(found["counts"].to_pylist()), np.uint32)) == [8, 8, 16, 16]
