@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartlake.functions import artist_list, utc_date
+from chartlake.operators.current import row_digest
 from chartlake.schemas import BRONZE_COLUMNS
 
 CHARTS = ("top200", "viral50")
@@ -75,10 +76,15 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def delivery_duplicates(log: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (nulls equal, NaN equal) with 2+ copies."""
-    return (log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Groups of rows equal in every column (nulls equal, NaN equal) with 2+ copies.
+
+    A row's digest stands for the columns that are not shown, so the long texts among them are
+    neither held in memory nor shuffled."""
+    shown = ["src_file", "id", "date", "region", "chart", "track_id"]
+    return (log.select(*shown, row_digest(log.columns).alias("_digest"))
+            .groupBy(*shown, "_digest").agg(F.count(F.lit(1)).alias("copies"))
             .where("copies >= 2")
-            .select("src_file", "id", "date", "region", "chart", "track_id", "copies"))
+            .select(*shown, "copies"))
 
 
 def late_deliveries(log: DataFrame, days: int = 7) -> DataFrame:
