@@ -1,9 +1,11 @@
 """Jobs over the delivery log on a few made-up rows."""
 
 import datetime
+import os
 
 from chartlake.operators.quality import delivery_duplicates
-from chartlake.schemas import DELIVERY_SCHEMA
+from chartlake.plans import lakehouse
+from chartlake.schemas import BRONZE_SCHEMA, DELIVERY_SCHEMA
 
 DAY = datetime.date(2021, 1, 1)
 
@@ -24,3 +26,18 @@ def test_copies_agree_in_columns_that_are_not_shown(spark):
     assert [(r.track_id, r.copies) for r in found.collect()] == [("a", 2)]
     dealt = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Aggregate" in line]
     assert dealt and not any("available_markets" in line for line in dealt)
+
+
+def test_merge_on_date_and_track_deals_the_log_once(spark, scratch):
+    stored = [{"id": "0", "date": DAY, "region": r, "chart": "top200", "track_id": "a"} for r in ("x", "y")]
+    log = [delivered(1, "a", "x", title="old"), delivered(2, "a", None, title="new"),
+           delivered(1, "b", "x", title="old"), delivered(2, "b", "x", title="new"), delivered(1, "b", "y", title="other"),
+           delivered(1, "b", None, title="loose"), delivered(1, "b", None, title="loose"), delivered(1, None, "x", title="no track")]
+    rows(spark, BRONZE_SCHEMA, stored).write.parquet(os.path.join(scratch, "chart_store.parquet"))
+    rows(spark, DELIVERY_SCHEMA, log).write.parquet(os.path.join(scratch, "chart_entries.parquet"))
+    merged = lakehouse.reference_key_merge(spark, scratch)
+    got = sorted((str(r.track_id), str(r.region), r.title) for r in merged.collect())
+    assert got == [("None", "x", "no track"), ("a", "None", "new"), ("a", "None", "new"), ("b", "None", "loose"),
+                   ("b", "None", "loose"), ("b", "x", "new"), ("b", "y", "other")]
+    # Each table is read for its complete keys and for the others, and the stored keys once more.
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 5
