@@ -72,6 +72,18 @@ def _edge_state(edges: DataFrame) -> tuple[int, int]:
     return row[0], row[1]
 
 
+def next_scores(weighted: DataFrame, state: DataFrame, constant: float, damping: float, omega: float) -> DataFrame:
+    """One round of PageRank: ``state`` holds each node's ``score`` and the one ``before`` it.
+
+    The scores are merged with the edges where both lie.  Broadcasting them would send all of
+    them through the driver in every round."""
+    flow = (weighted.join(state.select("node", "score").hint("merge"), F.col("src") == F.col("node"))
+            .groupBy("dst").agg(F.sum(F.col("w") * F.col("score")).alias("_in")))
+    score = F.lit(constant) + F.lit(damping) * F.col("_in")
+    return (flow.join(state.hint("merge"), F.col("dst") == F.col("node"))
+            .select("node", (F.lit(omega) * (score - F.col("before")) + F.col("before")).alias("score"), F.col("score").alias("before")))
+
+
 def pagerank_undirected(nodes: DataFrame, edges: DataFrame, node: str = "node",
                         damping: float = 0.85, tol: float = 1e-10, check_every: int = 4,
                         max_rounds: int = 1000) -> DataFrame:
@@ -103,28 +115,20 @@ def pagerank_undirected(nodes: DataFrame, edges: DataFrame, node: str = "node",
     # Each directed edge carries 1/deg(src) of the source's score.
     weighted = adj.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
 
-    def step(s: DataFrame) -> DataFrame:
-        flow = (weighted.join(s, weighted.src == s.node)
-                .groupBy("dst").agg(F.sum(F.col("w") * F.col("score")).alias("_in")))
-        return flow.select(F.col("dst").alias("node"), (F.lit(c) + F.lit(damping) * F.col("_in")).alias("score"))
-
-    prev = deg.select(F.col("src").alias("node"), F.lit(c / (1 - damping)).alias("score")).checkpoint()
-    cur = step(prev).checkpoint()
+    # Each round needs the scores of the two rounds before it, which stand side by side.
+    start = F.lit(c / (1 - damping))
+    state = deg.select(F.col("src").alias("node"), start.alias("score"), start.alias("before"))
+    state = next_scores(weighted, state.checkpoint(), c, damping, 1.0).checkpoint()
     omega = 1.0
     for rnd in range(2, max_rounds + 1):
         omega = 1.0 / (1.0 - damping * damping * omega / (4.0 if rnd > 2 else 2.0))
-        t = step(cur).alias("t")
-        # Each round reads the two rounds before it, so every round is materialized.
-        nxt = (t.join(prev.alias("p"), "node")
-               .select("node", (F.lit(omega) * (F.col("t.score") - F.col("p.score")) + F.col("p.score")).alias("score"))
-               .checkpoint())
-        prev, cur = cur, nxt
+        state = next_scores(weighted, state, c, damping, omega).checkpoint()
         if rnd % check_every == 0:
-            delta = (cur.alias("n").join(prev.alias("o"), "node")
-                     .agg(F.max(F.abs(F.col("n.score") - F.col("o.score")) / F.col("n.score"))).first()[0])
+            delta = state.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
             if delta is None or delta < tol:
                 break
     else:
         raise RuntimeError("PageRank did not converge")
+    cur = state.select("node", "score")
     isolated = names.join(cur, "node", "left_anti").select("node", F.lit(c).alias("score"))
     return cur.unionByName(isolated).select(F.col("node").alias(node), "score")

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from chartlake.operators.graph import next_scores
 from chartlake.plans import batch
 from chartlake.plans.reference_sql import ARTIST_COLLABORATIONS, CURRENT_ROWS_CTE, CREDITS_CTE
 from tests.oracle import duck
@@ -125,3 +126,11 @@ def test_song_history_versions_chain(spark, lake):
         assert [r.is_current for r in vs] == [False] * (len(vs) - 1) + [True]
         for a, b in zip(vs, vs[1:]):
             assert a.valid_to == b.valid_from and a.valid_from <= b.valid_from
+
+
+def test_scores_do_not_pass_through_the_driver(spark):
+    weighted = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 0.5), ("b", "c", 0.5), ("c", "b", 1.0)], "src string, dst string, w double")
+    state = spark.createDataFrame([(v, 1.0, 1.0) for v in "abc"], "node string, score double, before double")
+    after = next_scores(weighted, state, 0.05, 0.85, 1.0)
+    assert {r.node: (round(r.score, 9), r.before) for r in after.collect()} == {"a": (0.475, 1.0), "b": (1.75, 1.0), "c": (0.475, 1.0)}
+    assert "Broadcast" not in after._jdf.queryExecution().executedPlan().toString()
