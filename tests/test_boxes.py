@@ -1,6 +1,7 @@
 """Clustering by several columns and nearest neighbours, both built on nested cuts."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -73,3 +74,12 @@ def test_similar_songs_are_as_close_as_promised(spark, data_root):
     wanted = exact[found.track_id.map(rank), found.position - 1]
     assert len(found) == 10 * len(songs)
     assert (found.distance <= 1.05 * wanted + 1e-6).all()
+
+
+def test_neighbours_are_found_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BOX_POINTS", 20)
+    monkeypatch.setattr(neighbours, "TASK_POINTS", 100)
+    rows = spark.range(1000).select(F.col("id").cast("string"), F.rand(1).alias("a"), F.rand(2).alias("b"))
+    found = neighbours.nearest(rows, "id", ["a", "b"], k=3)
+    assert found.count() == 3000
+    assert re.search(r"hashpartitioning\(box#\d+, 11\)", found._jdf.queryExecution().toString())
