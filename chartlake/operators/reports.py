@@ -292,10 +292,14 @@ def song_attribute_history(silver: DataFrame) -> DataFrame:
     most chart rows counts (then the greatest).  ``valid_from`` is the first chart date of the
     version, ``valid_to`` that of the track's next one (exclusive; null for the newest),
     ``version`` counts from 1.  The windows hold one row per track and date.
+
+    Rows are dealt out by track and date before they are grouped, so that counting combinations
+    and choosing one of them take a single shuffle.
     """
     others = [c for c in SONG_ATTRIBUTES if c != "track_id"]
     days = (silver.where(F.col("track_id").isNotNull() & F.col("date").isNotNull())
-            .groupBy("track_id", "date", F.struct(*others).alias("song")).agg(F.count(F.lit(1)).alias("rows"))
+            .select("track_id", "date", F.struct(*others).alias("song")).repartition("track_id", "date")
+            .groupBy("track_id", "date", "song").agg(F.count(F.lit(1)).alias("rows"))
             .groupBy("track_id", "date").agg(F.max(F.struct("rows", "song")).alias("top"))
             .select("track_id", "date", "top.song"))
     by_date = Window.partitionBy("track_id").orderBy("date")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import time
 
 import pytest
@@ -80,3 +81,9 @@ def test_returning_attributes_are_a_new_version(spark):
                            for f in SILVER_SCHEMA.fields])
     found = song_attribute_history(silver).orderBy("version").collect()
     assert [(r.album, r.valid_from.day, r.is_current) for r in found] == [("A", 1, False), ("B", 3, False), ("A", 4, True)]
+
+
+def test_song_versions_take_one_shuffle_by_date_and_one_by_track(spark):
+    silver = spark.createDataFrame([], SILVER_SCHEMA)
+    plan = song_attribute_history(silver)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\((\w+)#\d+(?:, (\w+)#\d+)?", plan) == [("track_id", ""), ("track_id", "date")]
